@@ -212,3 +212,11 @@ def orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
     # At most three rows, one per child table.
     return (orphans.join(F.broadcast(counts), "child_table")
                    .select("child_table", "primaryid", F.col("n_orphans").cast("bigint")))
+
+
+def monthly_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current reports per month of receipt; an unparseable or missing date is its own row."""
+    from ..functions.numeric import parse_report_date
+    demo = ingest_demo(spark, data_dir)
+    month = F.trunc(parse_report_date(F.col("fda_dt")), "month")
+    return demo.groupBy(month.alias("month")).agg(F.count(F.lit(1)).cast("bigint").alias("n_reports"))

@@ -28,6 +28,16 @@ def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.contingency(drugs, events)
 
 
+def stored_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contingency table with its lineage cut.
+
+    Jobs that read the table several times (graph, prior fit, cohorts)
+    checkpoint it once to the session's checkpoint folder, which a cluster
+    keeps on shared storage, instead of re-running ingest per branch.
+    """
+    return contingency_table(spark, data_dir).checkpoint(eager=True)
+
+
 def drug_event_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     return contingency_table(spark, data_dir).select(*CONTINGENCY_COLUMNS)
 
@@ -44,14 +54,14 @@ def ebgm_scores(spark: SparkSession, data_dir: str, alpha: float = 0.5) -> DataF
 
 
 def signal_table(spark: SparkSession, data_dir: str, min_reports: int = 3,
-                 alpha: float = 0.5) -> DataFrame:
+                 alpha: float = 0.5, cells: DataFrame | None = None) -> DataFrame:
     """Every pair with at least ``min_reports`` reports, its statistics and flags.
 
     Margins, N and the shrinkage are computed over all pairs; the report
     filter comes last.  The Arrow-batched EB05 search runs after the
     filter, on the pairs that are kept only.
     """
-    cells = contingency_table(spark, data_dir)
+    cells = cells if cells is not None else contingency_table(spark, data_dir)
     stats = S.prr_ror(cells)
     shape = F.col("a").cast("double") + F.lit(alpha)
     rate = F.col("expected") + F.lit(alpha)
@@ -94,3 +104,9 @@ def signals_by_year(spark: SparkSession, data_dir: str, min_reports: int = 3) ->
     flag = (F.col("a") >= min_reports) & F.coalesce(a * (c + d) > 2.0 * c * (a + b), F.lit(False))
     return stats.select(F.col("year").cast("int").alias("year"), "drug_name", "event_name", "a",
                         "n_drug", "n_event", "n_total", "prr", flag.alias("prr_flag"))
+
+
+def lookup_signals_job(spark: SparkSession, data_dir: str, drug: str | None = None,
+                       event: str | None = "nausea") -> DataFrame:
+    """Signals of one reaction (by default), one drug or both, ignoring case."""
+    return lookup_signals(signal_table(spark, data_dir), drug, event)

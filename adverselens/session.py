@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "adverselens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
     ANSI mode stays on; operators use ``try_*`` functions where junk is
@@ -20,11 +21,15 @@ def build_session(master: str | None = None, app_name: str = "adverselens",
         builder = builder.master(master)
     builder = (builder
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+    if driver_memory:
+        # Only effective when this call starts the JVM (local runs).
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -46,6 +51,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
+    """Use ``default`` as checkpoint folder only when the session names none.
+
+    For local runs and tests; a cluster sets ``spark.checkpoint.dir`` itself.
+    """
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        spark.sparkContext.setCheckpointDir(default)
+        return checkpoint_root(spark)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run below the checkpoint root."""
     import uuid
