@@ -19,6 +19,7 @@ from ..operators.cases import keep_current_versions, latest_case_version, parse_
 from ..sources.archives import current_era
 from ..sources.sinks import write_partitioned
 from ..sources.tables import LOCATOR, read_report
+from . import sqltext as _q
 
 log = logging.getLogger(__name__)
 
@@ -220,3 +221,122 @@ def monthly_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     demo = ingest_demo(spark, data_dir)
     month = F.trunc(parse_report_date(F.col("fda_dt")), "month")
     return demo.groupBy(month.alias("month")).agg(F.count(F.lit(1)).cast("bigint").alias("n_reports"))
+
+
+# Reference SQL (DuckDB) for the ingest jobs.
+
+_DEMO_FIELDS = ["fda_dt", "rept_cod", "gndr_cod", "age", "age_cod", "wt", "wt_cod", "occp_cod",
+                "reporter_country"]
+
+
+def _units_sql(age: str = "age", age_cod: str = "age_cod", wt: str = "wt", wt_cod: str = "wt_cod") -> str:
+    af = (f"CASE upper({age_cod}) WHEN 'YR' THEN CAST(1 AS DOUBLE) WHEN 'DEC' THEN CAST(10 AS DOUBLE) "
+          f"WHEN 'MON' THEN CAST(1 AS DOUBLE)/12 WHEN 'WK' THEN CAST(1 AS DOUBLE)/CAST(52.18 AS DOUBLE) "
+          f"WHEN 'DY' THEN CAST(1 AS DOUBLE)/CAST(365.25 AS DOUBLE) WHEN 'HR' THEN CAST(1 AS DOUBLE)/8766 END")
+    wf = (f"CASE upper({wt_cod}) WHEN 'KG' THEN CAST(1 AS DOUBLE) WHEN 'LBS' THEN CAST(0.453592 AS DOUBLE) "
+          f"WHEN 'LB' THEN CAST(0.453592 AS DOUBLE) END")
+    return (f"CASE WHEN {age} * ({af}) BETWEEN 0 AND 120 THEN {age} * ({af}) END AS age_years, "
+            f"CASE WHEN {wt} * ({wf}) BETWEEN 1 AND 500 THEN {wt} * ({wf}) END AS weight_kg")
+
+
+VALID_DEMO_ROWS_SQL = f"""
+SELECT archive, member, line_no,
+       {_q.valid_id('primaryid')} AS primaryid, {_q.valid_id('caseid')} AS caseid,
+       fda_dt, rept_cod, gndr_cod, {_q.number('age')} AS age, age_cod, {_q.number('wt')} AS wt,
+       wt_cod, occp_cod, reporter_country,
+       {_q.quarter()} AS quarter, TRY_CAST(substr({_q.quarter()}, 1, 4) AS INTEGER) AS year
+FROM report_demo
+WHERE {_q.current_era()}
+  AND {_q.valid_id('primaryid')} IS NOT NULL AND {_q.valid_id('caseid')} IS NOT NULL
+"""
+
+
+def _newest_sql(keys: str, fill: bool) -> str:
+    w = (f"PARTITION BY {keys} ORDER BY primaryid, quarter, line_no "
+         f"ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    if fill:
+        fields = ", ".join(f"last_value({c} IGNORE NULLS) OVER ({w}) AS {c}" for c in _DEMO_FIELDS)
+    else:
+        fields = ", ".join(_DEMO_FIELDS)
+    return f"""
+SELECT primaryid, caseid, {", ".join(_DEMO_FIELDS)}, quarter, year, {_units_sql()}
+FROM (
+  SELECT primaryid, caseid, quarter, year, {fields},
+         row_number() OVER (PARTITION BY {keys} ORDER BY primaryid DESC, quarter DESC, line_no DESC) AS rn
+  FROM ({VALID_DEMO_ROWS_SQL})
+) WHERE rn = 1
+"""
+
+
+# Newest version of each case, gaps filled from older versions.
+CURRENT_CASES_SQL = _newest_sql("caseid", fill=True)
+# The same, de-duplicated within each quarter only.
+CURRENT_CASES_BY_QUARTER_SQL = _newest_sql("caseid, quarter", fill=True)
+# Newest version of each case taken whole.
+NEWEST_WHOLE_CASES_SQL = _newest_sql("caseid", fill=False)
+
+
+def _child_sql(table: str, id_cols: list[str], text_cols: list[str], where: str = "TRUE") -> str:
+    ids = ", ".join(f"{_q.valid_id(c)} AS {c}" for c in id_cols)
+    return f"""
+SELECT {ids}, {", ".join(text_cols)}, {_q.quarter()} AS quarter,
+       TRY_CAST(substr({_q.quarter()}, 1, 4) AS INTEGER) AS year
+FROM (SELECT DISTINCT ON (archive, member, line_no) * FROM {table} WHERE {_q.current_era()}) t
+WHERE {where}
+  AND {_q.valid_id('primaryid')} IN (SELECT primaryid FROM ({CURRENT_CASES_SQL}))
+"""
+
+
+# Primary-suspect drug rows of current versions with matching keys.
+CURRENT_DRUG_ROWS_SQL = f"""
+SELECT primaryid, caseid, drug_seq, role_cod, drugname, prod_ai, route,
+       {_q.clean('drugname')} AS drugname_lower, {_q.clean('prod_ai')} AS prod_ai_lower, quarter, year
+FROM ({_child_sql('report_drug', ['primaryid', 'caseid', 'drug_seq'],
+                  ['role_cod', 'drugname', 'prod_ai', 'route'], "role_cod = 'PS'")})
+"""
+# Reaction rows of current versions.
+CURRENT_REACTION_ROWS_SQL = _child_sql("report_reac", ["primaryid", "caseid"], ["pt", "drug_rec_act"])
+# Outcome rows of current versions.
+CURRENT_OUTCOME_ROWS_SQL = _child_sql("report_outc", ["primaryid", "caseid"], ["outc_cod"])
+
+# Current reports per month of receipt.
+MONTHLY_REPORTS_SQL = f"""
+SELECT CASE WHEN regexp_full_match(fda_dt, '[0-9]{{8}}')
+            THEN date_trunc('month', TRY_STRPTIME(fda_dt, '%Y%m%d'))::DATE END AS month,
+       count(*) AS n_reports
+FROM ({CURRENT_CASES_SQL}) GROUP BY 1
+"""
+
+# Child report ids with no patient row of any version.
+ORPHAN_IDS_SQL = f"""
+WITH parents AS (SELECT DISTINCT {_q.valid_id('primaryid')} AS primaryid FROM report_demo
+                 WHERE {_q.current_era()} AND {_q.valid_id('primaryid')} IS NOT NULL),
+ids AS (
+  SELECT DISTINCT 'drug' AS child_table, {_q.valid_id('primaryid')} AS primaryid FROM report_drug WHERE {_q.current_era()}
+  UNION SELECT DISTINCT 'reac', {_q.valid_id('primaryid')} FROM report_reac WHERE {_q.current_era()}
+  UNION SELECT DISTINCT 'outc', {_q.valid_id('primaryid')} FROM report_outc WHERE {_q.current_era()}
+),
+orphans AS (SELECT * FROM ids WHERE primaryid IS NOT NULL AND primaryid NOT IN (SELECT primaryid FROM parents))
+SELECT child_table, primaryid, count(*) OVER (PARTITION BY child_table) AS n_orphans FROM orphans
+"""
+
+# Rows before and after each ingest step.
+ROW_FUNNEL_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (archive, member, line_no) * FROM report_demo WHERE {_q.current_era()}),
+g AS (SELECT DISTINCT ON (archive, member, line_no) * FROM report_drug WHERE {_q.current_era()}),
+s AS (
+  SELECT 1 AS stage_no, 'demo_read' AS stage, (SELECT count(*) FROM d) AS rows_out
+  UNION ALL SELECT 2, 'demo_valid_ids', (SELECT count(*) FROM d WHERE {_q.valid_id('primaryid')} IS NOT NULL
+                                         AND {_q.valid_id('caseid')} IS NOT NULL)
+  UNION ALL SELECT 3, 'demo_current', (SELECT count(*) FROM ({CURRENT_CASES_SQL}))
+  UNION ALL SELECT 4, 'drug_read', (SELECT count(*) FROM g)
+  UNION ALL SELECT 5, 'drug_primary_suspect', (SELECT count(*) FROM g WHERE role_cod = 'PS')
+  UNION ALL SELECT 6, 'drug_current', (SELECT count(*) FROM ({CURRENT_DRUG_ROWS_SQL}))
+),
+f AS (SELECT stage_no, stage,
+             coalesce(lag(rows_out) OVER (PARTITION BY stage_no <= 3 ORDER BY stage_no), rows_out) AS rows_in,
+             rows_out FROM s)
+SELECT stage_no, stage, rows_in, rows_out,
+       CASE WHEN rows_in > 0 THEN round_even(100.0 * (rows_in - rows_out) / rows_in, 2) END AS pct_removed
+FROM f
+"""
