@@ -9,8 +9,11 @@ from ..operators import catalog as C
 from ..operators import relational as R
 from ..sources.sinks import export_jdbc, write_if_not_empty, write_table
 from ..sources.tables import read_catalog, read_pair_effects
-from .ingest import cleaned_tables, ingest_demo, ingest_drug, ingest_outc, ingest_reac
-from .names import attach_drug_concepts, ingredient_map
+from . import sqltext as _q
+from .ingest import (CURRENT_CASES_SQL, CURRENT_DRUG_ROWS_SQL, CURRENT_OUTCOME_ROWS_SQL,
+                     CURRENT_REACTION_ROWS_SQL, cleaned_tables, ingest_demo, ingest_drug, ingest_outc,
+                     ingest_reac)
+from .names import INGREDIENT_MAP_SQL, attach_drug_concepts, ingredient_map
 
 
 def worst_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +153,122 @@ def drug_pair_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.join(n_pair, ["drug1", "drug2"]).select(
         "drug1", "drug2", "event_name", F.col("a").cast("bigint"), F.col("n_pair").cast("bigint"))
 
+
+
+# Reference SQL (DuckDB) for the relational, catalog and pair-table jobs.
+
+# Most severe known outcome per current report.
+WORST_OUTCOME_SQL = f"""
+SELECT primaryid, outc_cod AS outcome_code, sev AS severity FROM (
+  SELECT primaryid, outc_cod, sev,
+         row_number() OVER (PARTITION BY primaryid ORDER BY sev DESC, CASE outc_cod WHEN 'DS' THEN 0 ELSE 1 END) AS rn
+  FROM (SELECT primaryid, outc_cod,
+               CASE outc_cod WHEN 'DE' THEN 6 WHEN 'LT' THEN 5 WHEN 'HO' THEN 4 WHEN 'DS' THEN 3
+                             WHEN 'CA' THEN 3 WHEN 'RI' THEN 2 WHEN 'OT' THEN 1 END AS sev
+        FROM ({CURRENT_OUTCOME_ROWS_SQL})) WHERE sev IS NOT NULL
+) WHERE rn = 1
+"""
+
+# The relational reports table.
+EXPORT_REPORTS_SQL = f"""
+SELECT primaryid AS report_id, quarter, CAST(trunc(age_years) AS SMALLINT) AS age_years,
+       CASE WHEN gndr_cod IN ('M', 'F') THEN gndr_cod ELSE 'U' END AS sex,
+       CAST(round(weight_kg, 1) AS DECIMAL(6,1)) AS weight_kg,
+       occp_cod AS reporter_type, reporter_country AS country
+FROM ({CURRENT_CASES_SQL})
+"""
+
+# The relational report_drugs table.
+EXPORT_REPORT_DRUGS_SQL = f"""
+SELECT primaryid AS report_id, drugname_lower AS drug_name, role_cod AS role, route,
+       CAST(NULL AS VARCHAR) AS dose_unit
+FROM ({CURRENT_DRUG_ROWS_SQL}) WHERE drugname_lower IS NOT NULL
+"""
+
+# The relational report_events table with each report's most severe outcome.
+EXPORT_REPORT_EVENTS_SQL = f"""
+SELECT r.primaryid AS report_id, r.pt AS meddra_pt, w.outcome_code
+FROM ({CURRENT_REACTION_ROWS_SQL}) r LEFT JOIN ({WORST_OUTCOME_SQL}) w USING (primaryid)
+WHERE r.pt IS NOT NULL
+"""
+
+# Constraint violations of the three export tables.
+CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH rp AS ({EXPORT_REPORTS_SQL}), rd AS ({EXPORT_REPORT_DRUGS_SQL}), re AS ({EXPORT_REPORT_EVENTS_SQL})
+SELECT 'reports' AS table_name, 'report_id' AS column_name, 'not_null' AS rule,
+       (SELECT count(*) FROM rp WHERE report_id IS NULL) AS violations
+UNION ALL SELECT 'reports', 'report_id', 'unique', (SELECT count(*) - count(DISTINCT report_id) FROM rp)
+UNION ALL SELECT 'report_drugs', 'report_id', 'not_null', (SELECT count(*) FROM rd WHERE report_id IS NULL)
+UNION ALL SELECT 'report_drugs', 'report_id', 'foreign_key',
+  (SELECT count(*) FROM rd WHERE report_id IS NOT NULL AND report_id NOT IN (SELECT report_id FROM rp WHERE report_id IS NOT NULL))
+UNION ALL SELECT 'report_drugs', 'drug_name', 'not_null', (SELECT count(*) FROM rd WHERE drug_name IS NULL)
+UNION ALL SELECT 'report_events', 'report_id', 'not_null', (SELECT count(*) FROM re WHERE report_id IS NULL)
+UNION ALL SELECT 'report_events', 'report_id', 'foreign_key',
+  (SELECT count(*) FROM re WHERE report_id IS NOT NULL AND report_id NOT IN (SELECT report_id FROM rp WHERE report_id IS NOT NULL))
+UNION ALL SELECT 'report_events', 'meddra_pt', 'not_null', (SELECT count(*) FROM re WHERE meddra_pt IS NULL)
+"""
+
+# Approved catalog drugs and their distinct ATC codes.
+APPROVED_CLASSES_SQL = """
+SELECT drugbank_id, name, rxcui, atc_code FROM (
+  SELECT drugbank_id, name, rxcui, unnest(CASE WHEN len(list_distinct(atc_codes)) = 0 THEN [NULL]
+                                              ELSE list_distinct(atc_codes) END) AS atc_code
+  FROM drug_catalog WHERE list_contains(groups, 'approved'))
+"""
+
+# Known interactions as unordered pairs.
+INTERACTION_PAIRS_SQL = """
+WITH l AS (SELECT drugbank_id AS src, i.drugbank_id AS dst, i.description AS description
+           FROM (SELECT drugbank_id, unnest(interactions) AS i FROM drug_catalog)),
+by_lister AS (SELECT src, dst, min(description) AS description FROM l
+              WHERE dst IS NOT NULL AND src <> dst GROUP BY 1, 2)
+SELECT least(src, dst) AS drug_a, greatest(src, dst) AS drug_b, CAST(count(*) AS INTEGER) AS n_listed,
+       arg_min(description, CASE WHEN src = least(src, dst) THEN 0 ELSE 1 END) AS description
+FROM by_lister GROUP BY 1, 2
+"""
+
+_CANON = ("CASE WHEN regexp_full_match(raw, '[0-9]+(\\.[0-9]+)?') "
+          "THEN CAST(CAST(regexp_extract(raw, '^([0-9]+)', 1) AS DECIMAL(38,0)) AS VARCHAR) ELSE raw END")
+
+# Every distinct drug id of the pair table mapped to its ingredient.
+PAIR_ID_MAPPING_SQL = f"""
+WITH ids AS (SELECT DISTINCT {_CANON} AS drug_rxcui FROM (
+  SELECT drug1_rxcui AS raw FROM pair_effects UNION ALL SELECT drug2_rxcui FROM pair_effects) WHERE raw IS NOT NULL)
+SELECT i.drug_rxcui, coalesce(m.ingredient_rxcui, i.drug_rxcui) AS ingredient_rxcui
+FROM ids i LEFT JOIN ({INGREDIENT_MAP_SQL}) m ON m.rxcui = i.drug_rxcui
+"""
+
+# Summary of the pair-table id mapping.
+PAIR_ID_STATS_SQL = f"""
+SELECT count(*) AS n_ids, count(DISTINCT ingredient_rxcui) AS n_ingredients,
+       CASE WHEN count(*) > 0 THEN round_even(100.0 * count(*) FILTER (WHERE ingredient_rxcui = drug_rxcui) / count(*), 2)
+            ELSE 0.0 END AS pct_self
+FROM ({PAIR_ID_MAPPING_SQL})
+"""
+
+# Published PRR against the PRR recomputed from the cells.
+PAIR_PRR_CHECK_SQL = """
+SELECT drug1_rxcui, drug2_rxcui, condition_meddra_id, prr, prr_calc,
+       CASE WHEN prr_calc <> 0 THEN abs(prr - prr_calc) / prr_calc END AS rel_diff,
+       CASE WHEN a <> 0 AND a + b <> 0 AND c <> 0 AND c + d <> 0
+                 AND 1.0/a - 1.0/(a+b) + 1.0/c - 1.0/(c+d) >= 0
+            THEN sqrt(1.0/a - 1.0/(a+b) + 1.0/c - 1.0/(c+d)) END AS error_calc
+FROM (SELECT *, CASE WHEN a + b <> 0 AND c <> 0 AND c + d <> 0
+                     THEN (CAST(a AS DOUBLE)/(a+b)) / (CAST(c AS DOUBLE)/(c+d)) END AS prr_calc
+      FROM pair_effects)
+"""
+
+# Reports per pair of co-reported drugs and reaction.
+DRUG_PAIR_EVENTS_SQL = f"""
+WITH d AS (SELECT DISTINCT {_q.valid_id('primaryid')} AS primaryid, {_q.clean('drugname')} AS drug
+           FROM (SELECT DISTINCT ON (archive, member, line_no) * FROM report_drug WHERE {_q.current_era()})
+           WHERE role_cod IS NOT NULL),
+dd AS (SELECT * FROM d WHERE drug IS NOT NULL AND drug <> ''
+       AND primaryid IN (SELECT primaryid FROM ({CURRENT_CASES_SQL}))),
+ev AS (SELECT DISTINCT primaryid, pt AS event_name FROM ({CURRENT_REACTION_ROWS_SQL}) WHERE pt IS NOT NULL),
+pr AS (SELECT x.primaryid, x.drug AS drug1, y.drug AS drug2 FROM dd x JOIN dd y
+       ON x.primaryid = y.primaryid AND x.drug < y.drug),
+np AS (SELECT drug1, drug2, count(*) AS n_pair FROM pr GROUP BY 1, 2)
+SELECT drug1, drug2, event_name, count(*) AS a, any_value(n_pair) AS n_pair
+FROM pr JOIN ev USING (primaryid) JOIN np USING (drug1, drug2) GROUP BY 1, 2, 3
+"""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ..operators import matching, vocabulary
 from ..sources.sinks import write_json_report, write_table
 from ..sources.tables import read_vocabulary
-from .ingest import ingest_drug
+from . import sqltext as _q
+from .ingest import CURRENT_DRUG_ROWS_SQL, ingest_drug
 
 log = logging.getLogger(__name__)
 
@@ -141,3 +142,75 @@ def run_name_resolution(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         raise RuntimeError(f"drug row count changed from {n_in} to {n_out}")
     return report
 
+
+
+# Reference SQL (DuckDB) for the vocabulary and name jobs.
+_KEPT_VOCAB = (f"SELECT *, {_q.clean('str')} AS str_lower FROM vocab_conso "
+               "WHERE lat = 'ENG' AND suppress IN ('N', 'O') AND sab IN ('RXNORM', 'MMSL') "
+               "AND tty IN ('IN', 'PIN', 'MIN', 'BN', 'SY', 'TMSY', 'PSN')")
+
+# Kept vocabulary rows with their matching key.
+LOADED_VOCABULARY_SQL = f"SELECT rxcui, lat, sab, tty, str, suppress, str_lower FROM ({_KEPT_VOCAB})"
+
+# Case-insensitive substring search within one source and term type (defaults of the job).
+VOCABULARY_SEARCH_SQL = (f"SELECT rxcui, str, sab, tty FROM ({_KEPT_VOCAB}) "
+                         "WHERE strpos(upper(str), 'MYCIN') > 0 AND sab = 'RXNORM' AND tty = 'IN'")
+
+_ID_NUM = "TRY_CAST({c} AS DECIMAL(38,0))"
+
+# One concept per name: best term type, then smallest numeric id.
+NAME_INDEX_SQL = f"""
+SELECT str_lower, rxcui, tty FROM (
+  SELECT str_lower, rxcui, tty,
+         row_number() OVER (PARTITION BY str_lower ORDER BY
+           CASE tty WHEN 'IN' THEN 0 WHEN 'PIN' THEN 1 WHEN 'MIN' THEN 2 WHEN 'PSN' THEN 3
+                    WHEN 'SY' THEN 4 WHEN 'BN' THEN 5 WHEN 'TMSY' THEN 6 ELSE 7 END,
+           {_ID_NUM.format(c='rxcui')} NULLS LAST, rxcui) AS rn
+  FROM ({_KEPT_VOCAB}) WHERE str_lower <> ''
+) WHERE rn = 1
+"""
+
+# Every concept mapped to an ingredient concept, or to itself.
+INGREDIENT_MAP_SQL = f"""
+WITH k AS ({_KEPT_VOCAB}),
+first_names AS (
+  SELECT rxcui, str_lower AS first_name FROM (
+    SELECT rxcui, str_lower, row_number() OVER (PARTITION BY rxcui ORDER BY
+           {_ID_NUM.format(c='rxaui')} NULLS LAST, rxaui) AS rn FROM k) WHERE rn = 1),
+has_in AS (SELECT DISTINCT rxcui FROM k WHERE tty = 'IN'),
+ing AS (
+  SELECT str_lower, rxcui AS ing FROM (
+    SELECT str_lower, rxcui, row_number() OVER (PARTITION BY str_lower ORDER BY
+           {_ID_NUM.format(c='rxcui')} NULLS LAST, rxcui) AS rn FROM k WHERE tty = 'IN') WHERE rn = 1)
+SELECT f.rxcui,
+       CASE WHEN f.rxcui IN (SELECT rxcui FROM has_in) THEN f.rxcui ELSE coalesce(i.ing, f.rxcui) END
+         AS ingredient_rxcui
+FROM first_names f LEFT JOIN ing i ON i.str_lower = f.first_name
+"""
+
+# Distinct names of the cleaned drug table with their rows and reports.
+DISTINCT_NAMES_SQL = f"""
+SELECT drugname_lower, count(*) AS n_rows, count(DISTINCT primaryid) AS n_reports
+FROM ({CURRENT_DRUG_ROWS_SQL}) WHERE drugname_lower IS NOT NULL GROUP BY 1
+"""
+
+_RESOLVED_INDEX = f"""
+SELECT n.str_lower, n.rxcui AS concept, coalesce(m.ingredient_rxcui, n.rxcui) AS ingredient
+FROM ({NAME_INDEX_SQL}) n LEFT JOIN ({INGREDIENT_MAP_SQL}) m ON m.rxcui = n.rxcui
+"""
+
+# Names equal to a vocabulary name, with their ingredient concept.
+EXACT_MATCHES_SQL = f"""
+SELECT d.drugname_lower, r.ingredient AS rxcui
+FROM ({DISTINCT_NAMES_SQL}) d JOIN ({_RESOLVED_INDEX}) r ON r.str_lower = d.drugname_lower
+WHERE d.drugname_lower <> ''
+"""
+
+# Names whose first word (over three characters) is a vocabulary name.
+FIRST_WORD_MATCHES_SQL = f"""
+SELECT drugname_lower, first_word, r.ingredient AS rxcui
+FROM (SELECT drugname_lower, regexp_extract(drugname_lower, '^([^{_q.WS[1:-1]}]*)', 1) AS first_word
+      FROM ({DISTINCT_NAMES_SQL})) d
+JOIN ({_RESOLVED_INDEX}) r ON r.str_lower = d.first_word
+WHERE length(first_word) > 3
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import signals as S
 from ..sources.sinks import write_table
-from .ingest import ingest_demo, ingest_drug, ingest_reac
+from .ingest import (CURRENT_CASES_SQL, CURRENT_DRUG_ROWS_SQL, CURRENT_REACTION_ROWS_SQL,
+                     ingest_demo, ingest_drug, ingest_reac)
 
 CONTINGENCY_COLUMNS = ["drug_name", "event_name", "a", "b", "c", "d", "n_total", "expected"]
 SIGNAL_COLUMNS = ["drug_name", "event_name", "n_reports", "prr", "prr_lower95", "ror",
@@ -110,3 +111,62 @@ def lookup_signals_job(spark: SparkSession, data_dir: str, drug: str | None = No
                        event: str | None = "nausea") -> DataFrame:
     """Signals of one reaction (by default), one drug or both, ignoring case."""
     return lookup_signals(signal_table(spark, data_dir), drug, event)
+
+
+# Reference SQL (DuckDB) for the contingency and ratio jobs.
+_SIDES = f"""
+rd AS (SELECT DISTINCT primaryid, drugname_lower AS drug_name FROM ({CURRENT_DRUG_ROWS_SQL})
+       WHERE drugname_lower IS NOT NULL AND drugname_lower <> ''),
+re AS (SELECT DISTINCT primaryid, pt AS event_name FROM ({CURRENT_REACTION_ROWS_SQL}) WHERE pt IS NOT NULL)
+"""
+
+# Two-by-two report counts for every co-reported drug and reaction.
+CONTINGENCY_SQL = f"""
+WITH {_SIDES},
+rep AS (SELECT primaryid FROM rd INTERSECT SELECT primaryid FROM re),
+nt AS (SELECT count(*) AS n FROM rep),
+nd AS (SELECT drug_name, count(*) AS n_drug FROM rd WHERE primaryid IN (SELECT primaryid FROM rep) GROUP BY 1),
+ne AS (SELECT event_name, count(*) AS n_event FROM re WHERE primaryid IN (SELECT primaryid FROM rep) GROUP BY 1),
+pa AS (SELECT drug_name, event_name, count(*) AS a FROM rd JOIN re USING (primaryid) GROUP BY 1, 2)
+SELECT drug_name, event_name, a, n_drug - a AS b, n_event - a AS c, n - n_drug - n_event + a AS d,
+       n AS n_total, CAST(n_drug AS DOUBLE) * n_event / n AS expected
+FROM pa JOIN nd USING (drug_name) JOIN ne USING (event_name), nt
+"""
+
+
+def _ratios_sql(src: str) -> str:
+    return f"""
+SELECT *,
+  CASE WHEN c > 0 AND c + d > 0 THEN (CAST(a AS DOUBLE) / (a + b)) / (CAST(c AS DOUBLE) / (c + d)) END AS prr,
+  CASE WHEN c > 0 AND c + d > 0 THEN exp(ln((CAST(a AS DOUBLE) / (a + b)) / (CAST(c AS DOUBLE) / (c + d)))
+       - 1.96 * sqrt(1.0 / a - 1.0 / (a + b) + 1.0 / c - 1.0 / (c + d))) END AS prr_lower95,
+  CASE WHEN expected <> 0 THEN a / expected END AS rrr,
+  CASE WHEN b > 0 AND c > 0 AND d > 0 THEN CAST(a AS DOUBLE) * d / (CAST(b AS DOUBLE) * c) END AS ror,
+  CASE WHEN b > 0 AND c > 0 AND d > 0 THEN exp(ln(CAST(a AS DOUBLE) * d / (CAST(b AS DOUBLE) * c))
+       - 1.96 * sqrt(1.0 / a + 1.0 / b + 1.0 / c + 1.0 / d)) END AS ror_lower95
+FROM ({src})
+"""
+
+
+# PRR, ROR and their lower bounds per pair.
+PRR_ROR_SQL = _ratios_sql(CONTINGENCY_SQL)
+
+# Contingency and PRR within each report year.
+SIGNALS_BY_YEAR_SQL = f"""
+WITH {_SIDES},
+yr AS (SELECT primaryid, year FROM ({CURRENT_CASES_SQL})),
+rdy AS (SELECT * FROM rd JOIN yr USING (primaryid)),
+rey AS (SELECT * FROM re JOIN yr USING (primaryid)),
+rep AS (SELECT primaryid, year FROM rdy INTERSECT SELECT primaryid, year FROM rey),
+nt AS (SELECT year, count(*) AS n_total FROM rep GROUP BY 1),
+nd AS (SELECT year, drug_name, count(*) AS n_drug FROM rdy WHERE (primaryid, year) IN (SELECT (primaryid, year) FROM rep) GROUP BY 1, 2),
+ne AS (SELECT year, event_name, count(*) AS n_event FROM rey WHERE (primaryid, year) IN (SELECT (primaryid, year) FROM rep) GROUP BY 1, 2),
+pa AS (SELECT year, drug_name, event_name, count(*) AS a FROM rdy JOIN re USING (primaryid) GROUP BY 1, 2, 3),
+cells AS (SELECT year, drug_name, event_name, a, n_drug, n_event, n_total,
+                 n_drug - a AS b, n_event - a AS c, n_total - n_drug - n_event + a AS d
+          FROM pa JOIN nd USING (year, drug_name) JOIN ne USING (year, event_name) JOIN nt USING (year))
+SELECT year, drug_name, event_name, a, n_drug, n_event, n_total,
+  CASE WHEN c > 0 AND c + d > 0 THEN (CAST(a AS DOUBLE) / (a + b)) / (CAST(c AS DOUBLE) / (c + d)) END AS prr,
+  a >= 3 AND CAST(a AS DOUBLE) * (c + d) > 2.0 * c * (a + b) AS prr_flag
+FROM cells
+"""
