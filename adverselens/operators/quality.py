@@ -42,6 +42,7 @@ EXIT_CODES = {"PASS": 0, "WARN": 1}
 
 
 def expected_ranges(spark: SparkSession, rows=EXPECTED_QUARTER_ROWS) -> DataFrame:
+    rows = [(q, float(lo), float(hi)) for q, lo, hi in rows]
     return spark.createDataFrame(rows, "quarter string, expected_min double, expected_max double")
 
 
@@ -83,8 +84,9 @@ def check_quarter_counts(demo: DataFrame, expected: DataFrame,
               .when(dev > WARN_TOLERANCE, F.lit("WARN"))
               .otherwise(F.lit("OK")))
     msg = F.when(F.col("expected_min").isNull(), F.lit("no expected range"))
-    msg = msg.otherwise(F.format_string("%d reports, %.1f%% from the middle of the range",
-                                        F.col("actual"), dev * 100.0))
+    msg = msg.otherwise(F.format_string("%d reports; expected %d to %d", F.col("actual"),
+                                        F.col("expected_min").cast("bigint"),
+                                        F.col("expected_max").cast("bigint")))
     return joined.select(*_finding("quarter_count", F.col("quarter"), level, F.col("actual"),
                                    F.col("expected_min"), F.col("expected_max"), msg)
                          ).orderBy("subject")
@@ -121,9 +123,11 @@ def check_table_ratios(spark: SparkSession, counts: dict[str, DataFrame],
         hi = F.lit(b[1] if b else None).cast("double")
         ratio = F.col(t) / F.col("demo")
         level = F.lit("OK") if not b else F.when((ratio < lo) | (ratio > hi), F.lit("WARN")).otherwise(F.lit("OK"))
+        msg = (F.lit(f"{t} rows per report: no bound") if not b else
+               F.when(level == "WARN", F.lit(f"{t} rows per report outside bounds"))
+                .otherwise(F.lit(f"{t} rows per report within bounds")))
         rows.append(wide.where(F.col("demo") > 0).select(*_finding(
-            "table_ratio", F.lit(t), level, ratio, lo, hi,
-            F.format_string("%.3f %s rows per report", ratio, F.lit(t)))))
+            "table_ratio", F.lit(t), level, ratio, lo, hi, msg)))
     rows.append(wide.where(F.col("demo") == 0).select(*_finding(
         "table_ratio", F.lit("demo"), F.lit("ERROR"), F.lit(0), F.lit(None), F.lit(None),
         F.lit("the patient table is empty"))))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import profiling, quality
 from ..sources.tables import read_report, read_table
-from .ingest import cleaned_tables, ingest_demo
+from .ingest import (CURRENT_CASES_SQL, CURRENT_DRUG_ROWS_SQL, CURRENT_OUTCOME_ROWS_SQL,
+                     CURRENT_REACTION_ROWS_SQL, cleaned_tables, ingest_demo)
 
 CLEANED = ("demo", "drug", "reac", "outc")
 
@@ -125,3 +126,121 @@ def file_row_counts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     write_partitioned(ingest_demo(spark, data_dir), path)
     return profiling.file_row_counts(spark, path)
 
+
+
+# Reference SQL (DuckDB) for the checks and profiles, with the jobs' defaults.
+_RANGES = "(VALUES " + ", ".join(f"('{q}', {lo}.0, {hi}.0)" for q, lo, hi in quality.EXPECTED_QUARTER_ROWS) + \
+    ") AS r(quarter, expected_min, expected_max)"
+
+# Quarter counts graded against the expected ranges.
+QUARTER_COUNT_CHECK_SQL = f"""
+SELECT 'quarter_count' AS "check", c.quarter AS subject,
+       CASE WHEN r.expected_min IS NULL THEN 'WARN'
+            WHEN abs(c.actual - (r.expected_min + r.expected_max) / 2) / ((r.expected_min + r.expected_max) / 2) > 0.5 THEN 'FAIL'
+            WHEN abs(c.actual - (r.expected_min + r.expected_max) / 2) / ((r.expected_min + r.expected_max) / 2) > 0.25 THEN 'WARN'
+            ELSE 'OK' END AS level,
+       CAST(c.actual AS DOUBLE) AS actual, r.expected_min, r.expected_max,
+       CASE WHEN r.expected_min IS NULL THEN 'no expected range'
+            ELSE printf('%d reports; expected %d to %d', c.actual, CAST(r.expected_min AS BIGINT),
+                        CAST(r.expected_max AS BIGINT)) END AS message
+FROM (SELECT quarter, count(*) AS actual FROM ({CURRENT_CASES_SQL}) GROUP BY 1) c
+LEFT JOIN {_RANGES} USING (quarter)
+"""
+
+# Expected quarters with no current reports.
+MISSING_QUARTERS_SQL = f"""
+SELECT 'missing_quarter' AS "check", quarter AS subject, 'FAIL' AS level, 0.0 AS actual,
+       expected_min, expected_max, 'no reports in an expected quarter' AS message
+FROM {_RANGES} WHERE quarter NOT IN (SELECT quarter FROM ({CURRENT_CASES_SQL}))
+"""
+
+_COUNTS = f"""(SELECT (SELECT count(*) FROM ({CURRENT_CASES_SQL})) AS demo,
+                      (SELECT count(*) FROM ({CURRENT_DRUG_ROWS_SQL})) AS drug,
+                      (SELECT count(*) FROM ({CURRENT_REACTION_ROWS_SQL})) AS reac,
+                      (SELECT count(*) FROM ({CURRENT_OUTCOME_ROWS_SQL})) AS outc)"""
+
+# Rows per report of the child tables against their bounds.
+TABLE_RATIO_CHECK_SQL = f"""
+WITH c AS {_COUNTS}
+SELECT 'table_ratio' AS "check", 'drug' AS subject,
+       CASE WHEN drug / demo < 2 OR drug / demo > 6 THEN 'WARN' ELSE 'OK' END AS level,
+       CAST(drug AS DOUBLE) / demo AS actual, 2.0 AS expected_min, 6.0 AS expected_max,
+       CASE WHEN drug / demo < 2 OR drug / demo > 6 THEN 'drug rows per report outside bounds'
+            ELSE 'drug rows per report within bounds' END AS message FROM c WHERE demo > 0
+UNION ALL SELECT 'table_ratio', 'reac', CASE WHEN reac / demo < 1.5 OR reac / demo > 5 THEN 'WARN' ELSE 'OK' END,
+       CAST(reac AS DOUBLE) / demo, 1.5, 5.0,
+       CASE WHEN reac / demo < 1.5 OR reac / demo > 5 THEN 'reac rows per report outside bounds'
+            ELSE 'reac rows per report within bounds' END FROM c WHERE demo > 0
+UNION ALL SELECT 'table_ratio', 'outc', 'OK', CAST(outc AS DOUBLE) / demo, NULL, NULL,
+       'outc rows per report: no bound' FROM c WHERE demo > 0
+UNION ALL SELECT 'table_ratio', 'demo', 'ERROR', 0.0, NULL, NULL, 'the patient table is empty' FROM c WHERE demo = 0
+"""
+
+# Duplicate case ids of the patient table.
+CASEID_UNIQUE_CHECK_SQL = f"""
+SELECT 'key_unique' AS "check", 'caseid' AS subject,
+       CASE WHEN dup = 0 THEN 'OK' WHEN CAST(dup AS DOUBLE) / n <= 0.05 THEN 'WARN' ELSE 'FAIL' END AS level,
+       CAST(dup AS DOUBLE) AS actual, 0.0 AS expected_min, 0.0 AS expected_max,
+       printf('%d duplicate keys in %d rows', dup, n) AS message
+FROM (SELECT count(*) AS n, count(*) - count(DISTINCT caseid) AS dup FROM ({CURRENT_CASES_SQL}))
+"""
+
+# One verdict over the four cleaned tables.
+VALIDATION_VERDICT_SQL = f"""
+WITH f AS (
+  SELECT level FROM ({QUARTER_COUNT_CHECK_SQL})
+  UNION ALL SELECT level FROM ({TABLE_RATIO_CHECK_SQL})
+  UNION ALL SELECT level FROM ({CASEID_UNIQUE_CHECK_SQL})
+  UNION ALL SELECT 'OK' FROM range(4)
+), c AS (SELECT count(*) FILTER (WHERE level = 'OK') AS n_pass, count(*) FILTER (WHERE level = 'WARN') AS n_warn,
+                count(*) FILTER (WHERE level = 'FAIL') AS n_fail, count(*) FILTER (WHERE level = 'ERROR') AS n_error FROM f)
+SELECT CASE WHEN n_fail > 0 OR n_error > 0 THEN 'FAIL' WHEN n_warn > 0 THEN 'WARN' ELSE 'PASS' END AS status,
+       n_pass, n_warn, n_fail, n_error,
+       CAST(CASE WHEN n_fail > 0 OR n_error > 0 THEN 2 WHEN n_warn > 0 THEN 1 ELSE 0 END AS INTEGER) AS exit_code
+FROM c
+"""
+
+# Null counts and shares per column of the raw patient table.
+MISSING_RATES_SQL = """
+WITH t AS (SELECT count(*) AS n FROM report_demo),
+m AS (UNPIVOT (SELECT """ + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in
+    ["archive", "member", "line_no", "primaryid", "caseid", "fda_dt", "rept_cod", "gndr_cod", "age",
+     "age_cod", "wt", "wt_cod", "occp_cod", "reporter_country"]) + """ FROM report_demo)
+      ON COLUMNS(*) INTO NAME column_name VALUE n_missing)
+SELECT column_name, n_missing,
+       CASE WHEN n > 0 THEN round_even(100.0 * n_missing / n, 2) ELSE 0.0 END AS pct_missing,
+       CAST(row_number() OVER (ORDER BY n_missing DESC, column_name) AS INTEGER) AS rank
+FROM m, t
+"""
+
+# Rows per role code of the raw drug table.
+ROLE_FREQUENCIES_SQL = "SELECT role_cod AS value, count(*) AS n FROM report_drug WHERE role_cod IS NOT NULL GROUP BY 1"
+
+# The twenty most frequent raw drug names.
+TOP_DRUG_NAMES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, value) AS INTEGER) AS rank, value, n FROM (
+  SELECT drugname AS value, count(*) AS n FROM report_drug WHERE drugname IS NOT NULL GROUP BY 1
+  ORDER BY n DESC, value LIMIT 20)
+"""
+
+# The most frequent raw spellings of names containing 'mycin'.
+SPELLING_VARIANTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, drugname) AS INTEGER) AS rank, drugname, n FROM (
+  SELECT drugname, count(*) AS n FROM report_drug WHERE strpos(lower(drugname), 'mycin') > 0
+  GROUP BY 1 ORDER BY n DESC, drugname LIMIT 20)
+"""
+
+# Summary of age in years of the patient table.
+AGE_SUMMARY_SQL = f"""
+SELECT count(age_years) AS count, avg(age_years) AS mean, stddev_samp(age_years) AS stddev,
+       min(age_years) AS min, quantile_cont(age_years, 0.25) AS p25, quantile_cont(age_years, 0.5) AS p50,
+       quantile_cont(age_years, 0.75) AS p75, max(age_years) AS max
+FROM ({CURRENT_CASES_SQL})
+"""
+
+# The twenty smallest distinct reaction terms.
+FIRST_REACTION_TERMS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS rank, value FROM (
+  SELECT DISTINCT pt AS value FROM report_reac WHERE pt IS NOT NULL ORDER BY value LIMIT 20)
+"""
