@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_run_dir
+from . import sqltext as _q
 from ..sources.archives import archive_inventory as inventory_of
 from ..sources.archives import require_selection
 from ..sources.tables import REPORT_TABLES, read_report
@@ -34,3 +35,15 @@ def stream_ingest_reports(spark: SparkSession, data_dir: str, store_root: str |
     raw = read_report(spark, data_dir, "demo")
     return stream_ingest(spark, data_dir, root, raw.schema,
                          file_pattern=f"{REPORT_TABLES['demo']}*.parquet")
+
+
+# Reference SQL (DuckDB): the landed archives with quarter, year, era and selection (no filter).
+ARCHIVE_INVENTORY_SQL = f"""
+SELECT archive, {_q.quarter()} AS quarter, {_q.archive_year()} AS year,
+       CAST(CASE WHEN {_q.archive_year()} IS NULL OR {_q.archive_year()} >= 2014 THEN 3
+                 WHEN {_q.archive_year()} >= 2012 THEN 2 ELSE 1 END AS INTEGER) AS era,
+       {_q.current_era()} AS selected, count(*) AS n_rows
+FROM (SELECT archive FROM report_demo UNION ALL SELECT archive FROM report_drug
+      UNION ALL SELECT archive FROM report_reac UNION ALL SELECT archive FROM report_outc)
+GROUP BY archive
+"""

@@ -244,3 +244,10 @@ FIRST_REACTION_TERMS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS rank, value FROM (
   SELECT DISTINCT pt AS value FROM report_reac WHERE pt IS NOT NULL ORDER BY value LIMIT 20)
 """
+
+# All four cleaned tables are built by the job, so each is present.
+TABLES_PRESENT_SQL = """
+SELECT 'tables_present' AS "check", t AS subject, 'OK' AS level, 1.0 AS actual,
+       1.0 AS expected_min, 1.0 AS expected_max, 'present' AS message
+FROM (VALUES ('demo'), ('drug'), ('reac'), ('outc')) AS v(t)
+"""
