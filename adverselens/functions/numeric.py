@@ -31,9 +31,12 @@ def parse_id(c: Column) -> Column:
 
     Anything else (``1234567801A``, empty text, null) gives null.
     """
+    plain = c.try_cast("bigint")
     s = strip_ws(c)
     digits = F.regexp_extract(s, r"^([0-9]+)", 1)
-    return F.when(s.rlike(ID_PATTERN), digits.try_cast("bigint"))
+    slow = F.when(s.rlike(ID_PATTERN), digits.try_cast("bigint"))
+    # Plain digit text, the usual case, needs no pattern at all.
+    return F.when(c.rlike(r"^[0-9]+$"), plain).otherwise(slow)
 
 
 def parse_number(c: Column) -> Column:

@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 # White space for stripping: Unicode White_Space plus the four separators.
 WS = r"[\s\x1c-\x1f]"
 
+# The same characters as a set for btrim: tab to carriage return, the four
+# information separators, space, next line, no-break space, ogham space mark,
+# en quad to hair space, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+            + "".join(chr(c) for c in range(0x2000, 0x200B))
+            + "\u2028\u2029\u202f\u205f\u3000")
+
 # Units that may follow a dose number.
 DOSE_UNITS = ["mg", "mcg", "ug", "g", "ml", "l", "iu", "u", "unit", "units", "%", "mmol", "meq",
               "billion", "million", "ppm", "ppb", "mg/ml", "mg/dl", "mcg/ml"]
@@ -56,8 +64,12 @@ PUNCT_PATTERN = "(?U)[" + re.escape(TRAILING_PUNCT) + "]+$"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove outer white space, tabs and no-break spaces included."""
-    return F.regexp_replace(c, rf"(?U)^{WS}+|{WS}+$", "")
+    """Remove outer white space, tabs and no-break spaces included.
+
+    A character-set trim, not a regular expression, so it stays cheap in
+    generated code.
+    """
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def clean_name(c: Column) -> Column:

@@ -25,9 +25,13 @@ def archive_quarter(archive: Column) -> Column:
 
 
 def archive_year(archive: Column) -> Column:
-    tokens = F.split(archive_stem(archive), "_")
-    token = F.get(F.filter(tokens, lambda t: t.rlike(r"^[0-9]{4}")), 0)
-    return F.substring(token, 1, 4).cast("int")
+    """Four leading digits of the first ``_``-separated stem token that has them.
+
+    The ``.zip`` suffix cannot change which token starts with four digits,
+    so the name is searched as it is.
+    """
+    year = F.regexp_extract(archive, r"(?:^|_)([0-9]{4})", 1)
+    return F.when(year != "", year.cast("int"))
 
 
 def archive_era(archive: Column) -> Column:
@@ -44,8 +48,8 @@ def tag_period(df: DataFrame) -> DataFrame:
 
 
 def current_era(df: DataFrame) -> DataFrame:
-    """Rows of archives in the current layout (2014 on)."""
-    return df.where(archive_era(F.col("archive")) == 3)
+    """Rows of archives in the current layout (2014 on, or with no year)."""
+    return df.where(F.coalesce(archive_year(F.col("archive")) >= CURRENT_ERA_START, F.lit(True)))
 
 
 def archive_inventory(tables: list[DataFrame], quarter_filter: str | None = None) -> DataFrame:
