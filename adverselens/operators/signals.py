@@ -86,15 +86,14 @@ def co_reported(drugs: DataFrame, events: DataFrame) -> DataFrame:
 def contingency(drugs: DataFrame, events: DataFrame) -> DataFrame:
     """Two-by-two report counts for every drug and event reported together.
 
-    ``N`` is one number for the whole table.  It is computed by a separate
-    count over the distinct reports with both a drug and an event, then
-    used as a literal.
+    The co-reported (report, drug, event) rows are checkpointed once to the
+    session's checkpoint folder; ``N``, the number of distinct reports among
+    them, is counted from that copy and used as a literal, and the cells are
+    aggregated from the same copy, so ingest runs once per table.
     """
-    reports = drugs.select("primaryid").distinct().join(
-        events.select("primaryid").distinct(), "primaryid")
-    n_total = scalar(reports.agg(F.count(F.lit(1))))
-    cells = contingency_cells(co_reported(drugs, events), n_total=int(n_total or 0))
-    return cells
+    pairs = co_reported(drugs, events).checkpoint(eager=True)
+    n_total = scalar(pairs.select("primaryid").distinct().agg(F.count(F.lit(1))))
+    return contingency_cells(pairs, n_total=int(n_total or 0))
 
 
 def _div(num: Column, den: Column) -> Column:

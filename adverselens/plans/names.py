@@ -81,7 +81,10 @@ def resolve_drug_names(spark: SparkSession, data_dir: str, drug: DataFrame | Non
     """The name lookup for every distinct name of the cleaned drug table."""
     index, ingredients = _index_parts(spark, data_dir)
     drug = drug if drug is not None else ingest_drug(spark, data_dir)
-    names = matching.distinct_names(drug, column)
+    # One row per distinct name; read by the lookup tiers, the fuzzy tier
+    # and the final join, so it is checkpointed once instead of re-running
+    # ingest for each branch.
+    names = matching.distinct_names(drug, column).select("drugname_lower").checkpoint(eager=True)
     return matching.resolve_names(names, index, ingredients)
 
 
