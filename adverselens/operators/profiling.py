@@ -101,9 +101,16 @@ def file_row_counts(spark: SparkSession, path: str) -> DataFrame:
     no rows are listed from the table's file index and joined in with 0.
     """
     df = spark.read.parquet(path)
-    counts = (df.select(F.col("_metadata.file_path").alias("file_path"))
+
+    def norm(c):
+        # The file index and the row metadata spell local paths differently
+        # (file:/ and file:///); compare one spelling.
+        return F.regexp_replace(c, r"^file:/+", "file:///")
+
+    counts = (df.select(norm(F.col("_metadata.file_path")).alias("file_path"))
                 .groupBy("file_path").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")))
-    files = spark.createDataFrame([(f,) for f in df.inputFiles()], "file_path string")
+    files = (spark.createDataFrame([(f,) for f in df.inputFiles()], "file_path string")
+                  .select(norm(F.col("file_path")).alias("file_path")))
     folder = F.regexp_extract(F.col("file_path"), r"/([^/=]+=[^/]*)/[^/]*$", 1)
     return (files.join(counts, "file_path", "left")
                  .select("file_path", F.when(folder != "", folder).alias("partition"),
