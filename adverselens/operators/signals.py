@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.special import digamma, np_mixture_quantile
-from ..session import scalar
+from ..session import scalar, stage
 
 Z95 = 1.96
 
@@ -86,12 +86,12 @@ def co_reported(drugs: DataFrame, events: DataFrame) -> DataFrame:
 def contingency(drugs: DataFrame, events: DataFrame) -> DataFrame:
     """Two-by-two report counts for every drug and event reported together.
 
-    The co-reported (report, drug, event) rows are checkpointed once to the
+    The co-reported (report, drug, event) rows are stored once below the
     session's checkpoint folder; ``N``, the number of distinct reports among
     them, is counted from that copy and used as a literal, and the cells are
     aggregated from the same copy, so ingest runs once per table.
     """
-    pairs = co_reported(drugs, events).checkpoint(eager=True)
+    pairs = stage(co_reported(drugs, events), "co_reported")
     n_total = scalar(pairs.select("primaryid").distinct().agg(F.count(F.lit(1))))
     return contingency_cells(pairs, n_total=int(n_total or 0))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import clean_name
@@ -105,43 +105,30 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str,
 
     The patient table is written first and the child tables are restricted
     against the written copy, so the de-duplication runs once.  Row counts
-    before and after de-duplication and the role filter are collected with
-    ``observe`` while writing, without extra passes, and logged.
+    before and after de-duplication and before and after the role filter
+    are logged; each is one aggregate (the counts after come from the
+    written files).
     """
     paths = {t: f"{out_dir.rstrip('/')}/faers_{t}.parquet" for t in tables}
-    raw_demo = read_report(spark, data_dir, "demo")
-    before = Observation("demo_before")
-    after = Observation("demo_after")
-    parsed = parse_demo(raw_demo).observe(before, F.count(F.lit(1)).alias("rows"))
-    from ..operators.cases import newest_version, with_units
-    demo = with_units(newest_version(parsed, ["caseid"])).observe(after, F.count(F.lit(1)).alias("rows"))
+    demo = None
     if "demo" in paths:
-        write_partitioned(demo, paths["demo"], overwrite=overwrite)
-        if before.get and after.get:
-            log.info("demo rows before de-duplication %s, after %s",
-                     before.get["rows"], after.get["rows"])
+        write_partitioned(ingest_demo(spark, data_dir), paths["demo"], overwrite=overwrite)
         demo = spark.read.parquet(paths["demo"])
+        before = parse_demo(read_report(spark, data_dir, "demo")).count()
+        log.info("demo rows before de-duplication %s, after %s", before, demo.count())
+    else:
+        demo = ingest_demo(spark, data_dir)
     for t in ("drug", "reac", "outc"):
         if t not in paths:
             continue
         raw = read_report(spark, data_dir, t)
+        out = {"drug": clean_drug, "reac": clean_reac, "outc": clean_outc}[t](raw, demo)
+        write_partitioned(out, paths[t], overwrite=overwrite)
         if t == "drug":
-            parsed_drug = parse_child(raw, ["primaryid", "caseid", "drug_seq"])
-            seen = Observation("drug_roles")
-            observed = parsed_drug.observe(
-                seen, F.count(F.lit(1)).alias("rows"),
-                F.count_if(F.col("role_cod").isin(*PRIMARY_SUSPECT)).alias("primary_suspect"))
-            kept = keep_current_versions(filter_roles(observed), demo)
-            out = (kept.withColumn("drugname_lower", clean_name(F.col("drugname")))
-                       .withColumn("prod_ai_lower", clean_name(F.col("prod_ai")))
-                       .select(*DRUG_COLUMNS))
-            write_partitioned(out, paths[t], overwrite=overwrite)
-            if seen.get:
-                log.info("drug rows before role filter %s, after %s",
-                         seen.get["rows"], seen.get["primary_suspect"])
-        else:
-            out = clean_reac(raw, demo) if t == "reac" else clean_outc(raw, demo)
-            write_partitioned(out, paths[t], overwrite=overwrite)
+            roles = parse_child(raw, ["primaryid"]).agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(F.col("role_cod").isin(*PRIMARY_SUSPECT)).alias("kept")).first()
+            log.info("drug rows before role filter %s, after %s", roles["rows"], roles["kept"])
     return paths
 
 

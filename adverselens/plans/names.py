@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import matching, vocabulary
 from ..sources.sinks import write_json_report, write_table
 from ..sources.tables import read_vocabulary
+from ..session import stage
 from . import sqltext as _q
 from .ingest import CURRENT_DRUG_ROWS_SQL, ingest_drug
 
@@ -84,7 +85,7 @@ def resolve_drug_names(spark: SparkSession, data_dir: str, drug: DataFrame | Non
     # One row per distinct name; read by the lookup tiers, the fuzzy tier
     # and the final join, so it is checkpointed once instead of re-running
     # ingest for each branch.
-    names = matching.distinct_names(drug, column).select("drugname_lower").checkpoint(eager=True)
+    names = stage(matching.distinct_names(drug, column).select("drugname_lower"), "distinct_names")
     return matching.resolve_names(names, index, ingredients)
 
 
@@ -130,6 +131,8 @@ def analysis_drug_rows(spark: SparkSession, data_dir: str,
 def run_name_resolution(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the name lookup, its JSON match report and the enriched drug table."""
     out = out_dir.rstrip("/")
+    kept = vocabulary.filter_vocabulary(read_vocabulary(spark, data_dir)).count()
+    log.info("vocabulary rows before filter %s, after %s", read_vocabulary(spark, data_dir).count(), kept)
     drug = ingest_drug(spark, data_dir)
     lookup = resolve_drug_names(spark, data_dir, drug)
     write_table(lookup, f"{out}/drug_name_to_rxcui_lookup.parquet")

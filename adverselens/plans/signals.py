@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import signals as S
+from ..session import stage
 from ..sources.sinks import write_table
 from .ingest import (CURRENT_CASES_SQL, CURRENT_DRUG_ROWS_SQL, CURRENT_REACTION_ROWS_SQL,
                      ingest_demo, ingest_drug, ingest_reac)
@@ -36,7 +37,7 @@ def stored_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint it once to the session's checkpoint folder, which a cluster
     keeps on shared storage, instead of re-running ingest per branch.
     """
-    return contingency_table(spark, data_dir).checkpoint(eager=True)
+    return stage(contingency_table(spark, data_dir), "contingency")
 
 
 def drug_event_contingency(spark: SparkSession, data_dir: str) -> DataFrame:

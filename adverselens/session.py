@@ -69,6 +69,18 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` to a new folder below the checkpoint root and read it back.
+
+    Cuts the lineage of a result that later steps read several times: they
+    read the stored files instead of re-running the plan, and a lost
+    executor does not force a recomputation from the raw tables.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
     row = df.first()
