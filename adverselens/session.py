@@ -40,12 +40,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that keep state between runs (incremental ingest, streaming) or
     cut long lineages write below this folder, which a cluster sets to
-    shared storage.  A missing setting is an error: a machine-local
-    fallback would not survive the loss of an executor.
+    shared storage.  On a cluster a missing setting is an error: a
+    machine-local fallback would not survive the loss of an executor.  In
+    local mode (one machine, nothing to lose) a fresh temporary folder is
+    taken instead and set as the session's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return root.rstrip("/")
