@@ -11,11 +11,14 @@ pairs with ``a >= 1``, so each pair's likelihood is divided by ``1 - P(0)``
 (DuMouchel and Pregibon 2001).
 
 The fit never moves pairs to the driver.  Spark reduces the whole table
-to a weighted summary grouped by ``a`` and a fine bucket of ``log E``
-(bounded by the number of distinct counts times the number of buckets, not
-by the number of pairs).  The five-parameter search runs on the driver over
-that summary from several starting points; the log-likelihood of the
-chosen point is then computed exactly over every pair in one Spark pass.
+to a weighted summary grouped by ``a`` and a fine bucket of ``log E``.
+The summary is stored, counted and, while it holds more than
+``MAX_SUMMARY_ROWS`` rows, merged into wider buckets (counts above
+``EXACT_COUNTS`` are then bucketed by ``log a`` as well), so what reaches
+the driver has a fixed bound whatever the size of the table.  The
+five-parameter search runs on the driver over that summary from several
+starting points; the log-likelihood of the chosen point is then computed
+exactly over every pair in one Spark pass.
 """
 
 from __future__ import annotations
@@ -28,9 +31,14 @@ from pyspark.sql import functions as F
 
 from ..functions.special import digamma, lgamma, np_lgamma
 from ..operators.signals import mixture_quantile
+from ..session import stage
 
 # Width of a log(E) bucket in the summary used for the search.
 LOG_E_BUCKET = 1e-2
+# Most summary rows the driver receives; wider buckets are taken above it.
+MAX_SUMMARY_ROWS = 200_000
+# Counts up to this stay exact when the summary is merged into wider buckets.
+EXACT_COUNTS = 100
 # Starting points (alpha1, beta1, alpha2, beta2, p) for the search.
 STARTS = [(0.2, 0.1, 2.0, 4.0, 1.0 / 3), (0.5, 0.5, 5.0, 5.0, 0.5), (1.0, 1.0, 0.1, 0.05, 0.8),
           (2.0, 1.0, 0.5, 2.0, 0.2)]
@@ -49,6 +57,42 @@ def likelihood_summary(cells: DataFrame) -> DataFrame:
                  .select("a", "e", "w"))
 
 
+def merge_summary(summary: DataFrame, width: float) -> DataFrame:
+    """A summary regrouped into ``log E`` buckets of ``width``; large counts by ``log a`` too.
+
+    ``a`` and ``e`` of a merged row are means weighted by ``w``, and ``w``
+    is summed, so the total weight (the number of pairs) is kept.
+    """
+    a, e, w = F.col("a"), F.col("e"), F.col("w")
+    a_key = F.when(a <= EXACT_COUNTS, a).otherwise(-F.floor(F.log(a) / F.lit(width)) - 1)
+    e_key = F.floor(F.log(e) / F.lit(width))
+    return (summary.groupBy(a_key.alias("a_key"), e_key.alias("e_key"))
+                   .agg((F.sum(a * w) / F.sum(w)).alias("a"), (F.sum(e * w) / F.sum(w)).alias("e"),
+                        F.sum(w).alias("w"))
+                   .select("a", "e", "w"))
+
+
+def bounded_summary(cells: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> DataFrame:
+    """The likelihood summary, stored, with at most ``max_rows`` rows.
+
+    Each merge widens the buckets fourfold and reads the previous stored
+    summary, not the pairs.  Merging stops when it no longer shrinks the
+    summary; since counts up to ``EXACT_COUNTS`` stay exact, that floor is
+    about ``EXACT_COUNTS`` rows per remaining ``log E`` bucket.
+    """
+    summary = stage(likelihood_summary(cells), "prior_summary")
+    width = LOG_E_BUCKET
+    n = summary.count()
+    while n > max_rows:
+        width *= 4
+        summary = stage(merge_summary(summary, width), "prior_summary")
+        merged = summary.count()
+        if merged >= n:
+            break
+        n = merged
+    return summary
+
+
 class _Summary:
     """Weighted summary with log-gamma terms precomputed over distinct counts."""
 
@@ -172,7 +216,7 @@ def truncated_loglik(cells: DataFrame, theta) -> Column:
 
 def fit_gamma_prior(cells: DataFrame) -> DataFrame:
     """One row: alpha1, beta1, alpha2, beta2, p and the exact log-likelihood."""
-    summary = likelihood_summary(cells).toPandas()
+    summary = bounded_summary(cells).toPandas()
     theta = search_prior(summary["a"].to_numpy(float), summary["e"].to_numpy(float),
                          summary["w"].to_numpy(float))
     a1, b1, a2, b2, p = (float(x) for x in theta)

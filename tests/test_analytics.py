@@ -32,6 +32,25 @@ def test_prior_fit_reaches_the_planted_likelihood(spark):
     assert scored == 0
 
 
+def test_prior_summary_merges_down_to_its_bound_and_keeps_weight(spark):
+    rng = np.random.default_rng(11)
+    e = rng.lognormal(0.0, 2.0, 3000)
+    a = 1 + rng.poisson(e * rng.gamma(0.5, 4.0, 3000))
+    rows = [(f"d{i}", "e", int(x), float(y)) for i, (x, y) in enumerate(zip(a, e))]
+    cells = spark.createDataFrame(rows, "drug_name string, event_name string, a bigint, expected double")
+    fine = B.likelihood_summary(cells).count()
+    bound = 300
+    assert fine > bound
+    merged = B.bounded_summary(cells, max_rows=bound).collect()
+    assert len(merged) <= bound
+    w = np.array([r["w"] for r in merged])
+    assert w.sum() == len(rows)
+    assert math.isclose(float((np.array([r["a"] for r in merged]) * w).sum()), float(a.sum()), rel_tol=1e-9)
+    assert math.isclose(float((np.array([r["e"] for r in merged]) * w).sum()), float(e.sum()), rel_tol=1e-9)
+    small = [r["a"] for r in merged if r["a"] <= B.EXACT_COUNTS]
+    assert all(float(x).is_integer() for x in small)
+
+
 def test_dense_ids_and_negative_samples(spark):
     cells = spark.createDataFrame(
         [("b", "x", 2, 1, 1, 5, 1.0), ("a", "x", 1, 0, 2, 6, 1.0), ("a", "y", 1, 0, 0, 8, 1.0),
