@@ -41,25 +41,36 @@ def report_events(reac: DataFrame) -> DataFrame:
                 .distinct())
 
 
-def contingency_cells(pairs: DataFrame, group: list[str] | None = None,
-                      n_total: int | None = None, totals: DataFrame | None = None) -> DataFrame:
-    """a, b, c, d, N and expected from distinct (report, drug, event) rows.
-
-    ``pairs`` holds ``primaryid, drug_name, event_name`` plus any ``group``
-    columns (such as ``year``).  Without groups ``n_total`` is one number;
-    with groups ``totals`` holds ``group..., n_total``.  The margins count
-    distinct reports per drug and per event; both are aggregated with
-    map-side combining, so a drug named in a large share of reports does
-    not become one oversized task.
+def contingency_cells(drugs: DataFrame, events: DataFrame, group: list[str] | None = None,
+                      n_total: int | None = None) -> DataFrame:
+    """a, b, c, d, N and expected from distinct (report, drug) and (report, event) rows.
+
+    Both inputs carry ``primaryid`` and any ``group`` columns, which must be
+    attributes of the report (such as its ``year``).  ``a`` counts the
+    reports of each co-reported pair.  The margins count distinct reports
+    per drug and per event among the reports that name both a drug and an
+    event; they are taken from the two sides, not from the co-reported
+    rows, which are the largest intermediate and are never stored.  Every
+    aggregate combines on the map side, so a drug named in a large share of
+    reports does not become one oversized task.  N is counted per group;
+    without groups it is one number, which may be passed as ``n_total``.
     """
     g = list(group or [])
-    a = pairs.groupBy(*g, "drug_name", "event_name").agg(F.count(F.lit(1)).alias("a"))
-    n_drug = (pairs.select(*g, "primaryid", "drug_name").distinct()
+    report_ids = ["primaryid", *g]
+    with_event = events.select(*report_ids).distinct()
+    with_drug = drugs.select(*report_ids).distinct()
+    a = (drugs.join(events, report_ids)
+              .groupBy(*g, "drug_name", "event_name").agg(F.count(F.lit(1)).alias("a")))
+    n_drug = (drugs.join(with_event, report_ids, "left_semi")
                    .groupBy(*g, "drug_name").agg(F.count(F.lit(1)).alias("n_drug")))
-    n_event = (pairs.select(*g, "primaryid", "event_name").distinct()
-                    .groupBy(*g, "event_name").agg(F.count(F.lit(1)).alias("n_event")))
+    n_event = (events.join(with_drug, report_ids, "left_semi")
+                     .groupBy(*g, "event_name").agg(F.count(F.lit(1)).alias("n_event")))
     cells = a.join(n_drug, [*g, "drug_name"]).join(n_event, [*g, "event_name"])
+    both = with_drug.join(with_event, report_ids, "left_semi")
+    if not g and n_total is None:
+        n_total = int(scalar(both.agg(F.count(F.lit(1)))) or 0)
     if g:
+        totals = both.groupBy(*g).agg(F.count(F.lit(1)).alias("n_total"))
         cells = cells.join(totals, g)
         n = F.col("n_total")
     else:
@@ -78,22 +89,17 @@ def contingency_cells(pairs: DataFrame, group: list[str] | None = None,
         .alias("expected"))
 
 
-def co_reported(drugs: DataFrame, events: DataFrame) -> DataFrame:
-    """Distinct (report, drug, event) rows of reports naming both."""
-    return drugs.join(events, "primaryid")
-
-
 def contingency(drugs: DataFrame, events: DataFrame) -> DataFrame:
     """Two-by-two report counts for every drug and event reported together.
 
-    The co-reported (report, drug, event) rows are stored once below the
-    session's checkpoint folder; ``N``, the number of distinct reports among
-    them, is counted from that copy and used as a literal, and the cells are
-    aggregated from the same copy, so ingest runs once per table.
+    The distinct (report, drug) and (report, event) rows are stored once
+    below the session's checkpoint folder, so ingest runs once per table;
+    ``N``, the number of reports naming both a drug and an event, is counted
+    from those copies and used as a literal.
     """
-    pairs = stage(co_reported(drugs, events), "co_reported")
-    n_total = scalar(pairs.select("primaryid").distinct().agg(F.count(F.lit(1))))
-    return contingency_cells(pairs, n_total=int(n_total or 0))
+    drugs = stage(drugs, "report_drugs")
+    events = stage(events, "report_events")
+    return contingency_cells(drugs, events)
 
 
 def _div(num: Column, den: Column) -> Column:

@@ -97,10 +97,10 @@ def lookup_signals(signals: DataFrame, drug: str | None = None, event: str | Non
 def signals_by_year(spark: SparkSession, data_dir: str, min_reports: int = 3) -> DataFrame:
     """Contingency and PRR within each report year (the year of the patient row)."""
     demo, drugs, events = report_sides(spark, data_dir)
-    pairs = S.co_reported(drugs, events).join(demo.select("primaryid", "year"), "primaryid")
-    totals = (pairs.select("year", "primaryid").distinct()
-                   .groupBy("year").agg(F.count(F.lit(1)).alias("n_total")))
-    cells = S.contingency_cells(pairs, group=["year"], totals=totals)
+    years = demo.select("primaryid", "year")
+    drugs = stage(drugs.join(years, "primaryid"), "report_drugs")
+    events = stage(events.join(years, "primaryid"), "report_events")
+    cells = S.contingency_cells(drugs, events, group=["year"])
     stats = S.prr_ror(cells)
     a, b, c, d = (F.col(x).cast("double") for x in ("a", "b", "c", "d"))
     flag = (F.col("a") >= min_reports) & F.coalesce(a * (c + d) > 2.0 * c * (a + b), F.lit(False))
