@@ -82,6 +82,41 @@ def test_auc_against_brute_force(spark):
     assert r["precision"] == pytest.approx(2 / 3) and r["recall"] == pytest.approx(2 / 3)
 
 
+def test_effect_from_counts_equals_the_cohort_estimate(spark):
+    # Made-up reports: two pairs share a drug, one pair's drug is never
+    # reported, covariates are missing for some reports, and most cells
+    # hold no report of any pair.
+    rng = np.random.default_rng(3)
+    n = 600
+    cov = []
+    for i in range(n):
+        sex = ["M", "F", "U"][i % 3]
+        age = None if i % 7 == 0 else float(rng.integers(0, 90))
+        wt = None if i % 5 == 0 else float(rng.integers(30, 120))
+        cov.append((i, sex, age, wt, ["US", "GB", None][i % 3], None if i % 4 == 0 else "oral"))
+    covariates = spark.createDataFrame(
+        cov, "primaryid bigint, sex string, age_years double, weight_kg double, "
+             "reporter_country string, route string")
+    reports = covariates.select("primaryid")
+    drug_rows = [(i, "d1") for i in range(n) if rng.random() < 0.3]
+    drug_rows += [(i, "d2") for i in range(n) if rng.random() < 0.05]
+    event_rows = [(i, "x") for i in range(n) if rng.random() < 0.2]
+    event_rows += [(i, "y") for i in range(n) if rng.random() < 0.1]
+    drugs = spark.createDataFrame(drug_rows, "primaryid bigint, drug_name string")
+    events = spark.createDataFrame(event_rows, "primaryid bigint, event_name string")
+    pairs = spark.createDataFrame([("d1", "x"), ("d1", "y"), ("d2", "y"), ("d9", "x")],
+                                  "drug_name string, event_name string")
+    slow = {(r["drug_name"], r["event_name"]): r for r in
+            CZ.doubly_robust_ate(CZ.build_cohort(pairs, reports, drugs, events, covariates)).collect()}
+    fast = {(r["drug_name"], r["event_name"]): r for r in
+            CZ.doubly_robust_ate_from_counts(pairs, reports, drugs, events, covariates).collect()}
+    assert set(fast) == set(slow) and len(fast) == 4
+    for key, r in slow.items():
+        assert fast[key]["n"] == r["n"] == n
+        for c in ("ate", "ci_lower", "ci_upper"):
+            assert fast[key][c] == pytest.approx(r[c], rel=1e-9, abs=1e-12)
+
+
 def test_doubly_robust_recovers_a_planted_effect(spark):
     rng = np.random.default_rng(1)
     rows = []
