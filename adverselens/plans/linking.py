@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as C
 from ..operators import relational as R
+from ..session import stage
 from ..sources.sinks import export_jdbc, write_if_not_empty, write_table
 from ..sources.tables import read_catalog, read_pair_effects
 from . import sqltext as _q
@@ -138,11 +139,12 @@ def drug_pair_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..sources.tables import read_report
     demo = ingest_demo(spark, data_dir)
     raw = parse_child(read_report(spark, data_dir, "drug"), ["primaryid"])
-    drugs = (raw.where(F.col("role_cod").isNotNull() & F.col("primaryid").isNotNull())
-                .select("primaryid", clean_name(F.col("drugname")).alias("drug"))
-                .where(F.col("drug").isNotNull() & (F.col("drug") != ""))
-                .join(demo.select("primaryid"), "primaryid", "left_semi")
-                .distinct())
+    # Both sides of the self-join read one stored copy of the report drugs.
+    drugs = stage(raw.where(F.col("role_cod").isNotNull() & F.col("primaryid").isNotNull())
+                     .select("primaryid", clean_name(F.col("drugname")).alias("drug"))
+                     .where(F.col("drug").isNotNull() & (F.col("drug") != ""))
+                     .join(demo.select("primaryid"), "primaryid", "left_semi")
+                     .distinct(), "pair_report_drugs")
     events = report_events(ingest_reac(spark, data_dir, demo))
     d1 = drugs.withColumnRenamed("drug", "drug1")
     d2 = drugs.withColumnRenamed("drug", "drug2")
