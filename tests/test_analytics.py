@@ -51,6 +51,32 @@ def test_prior_summary_merges_down_to_its_bound_and_keeps_weight(spark):
     assert all(float(x).is_integer() for x in small)
 
 
+def test_vertex_features_one_hot_atc_groups(spark):
+    # Made-up vertices and catalog: one drug matches with two codes of one
+    # group and one of another, one drug has no catalog entry, a code with
+    # an unknown first letter is ignored.
+    vertices = spark.createDataFrame(
+        [("drug", "alpha", 0, 2, 5), ("drug", "beta", 1, 1, 1), ("event", "alpha", 0, 3, 7)],
+        "vertex_type string, name string, vertex_id bigint, degree bigint, n_reports bigint")
+    catalog = spark.createDataFrame(
+        [("D1", " Alpha ", ["N02BA01", "N02BE01", "C01AA05", "X99"]), ("D2", "Gamma", None)],
+        "drugbank_id string, name string, atc_codes array<string>")
+    supplied = spark.createDataFrame([("event", "alpha", [0.5, 0.25])],
+                                     "vertex_type string, name string, vector array<double>")
+    rows = {(r["vertex_type"], r["name"]): r for r in
+            G.vertex_features(vertices, catalog, supplied).collect()}
+    alpha = rows[("drug", "alpha")]
+    assert alpha["atc_groups"] == ["C", "N"]
+    hot = alpha["features"][3:]
+    assert len(hot) == len(G.ATC_MAIN_GROUPS) == 14 and sum(hot) == 2
+    assert hot[G.ATC_MAIN_GROUPS.index("C")] == 1.0 and hot[G.ATC_MAIN_GROUPS.index("N")] == 1.0
+    assert alpha["features"][:3] == pytest.approx([1.0, math.log1p(2), math.log1p(5)])
+    assert rows[("drug", "beta")]["atc_groups"] is None and sum(rows[("drug", "beta")]["features"][3:]) == 0
+    event = rows[("event", "alpha")]
+    assert event["features"][0] == 0.0 and event["supplied_vector"] == [0.5, 0.25]
+    assert rows[("drug", "alpha")]["supplied_vector"] is None
+
+
 def test_dense_ids_and_negative_samples(spark):
     cells = spark.createDataFrame(
         [("b", "x", 2, 1, 1, 5, 1.0), ("a", "x", 1, 0, 2, 6, 1.0), ("a", "y", 1, 0, 0, 8, 1.0),
