@@ -106,7 +106,7 @@ def _div(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den)
 
 
-def prr_ror(cells: DataFrame) -> DataFrame:
+def prr_ror(cells: DataFrame, zero_cell_correction: float = 0.0) -> DataFrame:
     """PRR, ROR, their lower 95% bounds and the observed-to-expected ratio.
 
     ``prr = (a/(a+b)) / (c/(c+d))``,
@@ -114,9 +114,15 @@ def prr_ror(cells: DataFrame) -> DataFrame:
     ``ror = a d / (b c)``,
     ``ror_lower95 = exp(ln ror - 1.96 sqrt(1/a + 1/b + 1/c + 1/d))``,
     ``rrr = a / expected``.  A value is null whenever a division is by zero
-    or a logarithm is of zero.
+    or a logarithm is of zero.  With a ``zero_cell_correction`` above 0
+    (0.5 is the Haldane-Anscombe choice), that amount is added to all four
+    cells of a pair that has a zero cell before PRR and ROR are computed;
+    ``rrr`` and the stored counts are unchanged.
     """
     a, b, c, d = (F.col(x).cast("double") for x in ("a", "b", "c", "d"))
+    if zero_cell_correction > 0:
+        k = F.when(F.least(a, b, c, d) == 0, F.lit(float(zero_cell_correction))).otherwise(F.lit(0.0))
+        a, b, c, d = a + k, b + k, c + k, d + k
     prr = _div(_div(a, a + b), _div(c, c + d))
     prr = F.when((c > 0) & (c + d > 0) & (a + b > 0) & (a > 0), prr)
     prr_se = F.sqrt(1 / a - 1 / (a + b) + 1 / c - 1 / (c + d))
@@ -124,7 +130,7 @@ def prr_ror(cells: DataFrame) -> DataFrame:
     ror = F.when((b > 0) & (c > 0) & (d > 0) & (a > 0), a * d / (b * c))
     ror_se = F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)
     ror_lo = F.when(ror > 0, F.exp(F.log(ror) - Z95 * ror_se))
-    rrr = _div(a, F.col("expected"))
+    rrr = _div(F.col("a").cast("double"), F.col("expected"))
     return cells.withColumns({"prr": prr, "prr_lower95": prr_lo, "rrr": rrr, "ror": ror,
                               "ror_lower95": ror_lo})
 

@@ -58,3 +58,17 @@ def test_contingency_counts_distinct_reports(spark):
     assert got == {("x", "e"): (1, 1, 0, 0, 2), ("x", "f"): (1, 1, 0, 0, 2), ("y", "f"): (1, 0, 0, 1, 2)}
     for r in cells:
         assert r["a"] + r["b"] + r["c"] + r["d"] == r["n_total"]
+
+
+def test_zero_cell_correction_is_optional(spark):
+    # Made-up cells: one pair never reported without the drug (c = 0).
+    cells = spark.createDataFrame([("d", "e", 4, 6, 0, 90, 0.4)],
+                                  "drug_name string, event_name string, a bigint, b bigint, c bigint, "
+                                  "d bigint, expected double")
+    plain = S.prr_ror(cells).collect()[0]
+    assert plain["prr"] is None and plain["ror"] is None and plain["rrr"] == pytest.approx(10.0)
+    fixed = S.prr_ror(cells, zero_cell_correction=0.5).collect()[0]
+    a, b, c, d = 4.5, 6.5, 0.5, 90.5
+    assert fixed["prr"] == pytest.approx((a / (a + b)) / (c / (c + d)))
+    assert fixed["ror"] == pytest.approx(a * d / (b * c))
+    assert fixed["rrr"] == pytest.approx(10.0) and fixed["c"] == 0
