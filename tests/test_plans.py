@@ -24,10 +24,11 @@ def folder(data_root):
 
 
 # Jobs whose joins must all be equi-joins: the fuzzy matcher, negative
-# sampling, the contingency and pair counts, graph edges and the effect.
+# sampling, the contingency and pair counts, graph edges, the cohort and the
+# effect.
 NO_PRODUCT_JOBS = [names.match_fuzzy_names, names.resolve_drug_names, analytics.negative_edge_samples,
                    signals.drug_event_contingency, signals.signals_by_year, analytics.graph_edges,
-                   analytics.doubly_robust_effect, linking.drug_pair_event_counts]
+                   analytics.doubly_robust_effect, analytics.build_cohort, linking.drug_pair_event_counts]
 
 
 @pytest.mark.parametrize("job", NO_PRODUCT_JOBS, ids=[j.__name__ for j in NO_PRODUCT_JOBS])
