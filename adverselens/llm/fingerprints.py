@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from adverselens.llm.tables import keep, read_table
 
 _SAMPLES = 32
-_IDS_PER_BUCKET = 4096
+_IDS_PER_BUCKET = 256
 
 
 def _uniform(code: Column, part: int) -> Column:
     """One of three uniform numbers within (0, 1) from the bits of a hash."""
-    return (F.shiftrightunsigned(code, 21 * part).bitwiseAND(0x1FFFFF) + 0.5) / F.lit(float(1 << 21))
+    return (F.shiftrightunsigned(code, 21 * part).bitwiseAND(0x1FFFFF) + 0.5) * F.lit(0.5**21)
 
 
-def _sample(word: str, log_weight: str, number: int) -> Column:
+def _sample(number: int) -> Column:
     """A word's bid for one sample: the smallest bid of a text wins.
 
     ``r`` and ``c`` are gamma variables and ``b`` is uniform, all fixed by the
@@ -24,21 +24,19 @@ def _sample(word: str, log_weight: str, number: int) -> Column:
     leave both step and bid as they are.  The upper bits of the result order
     the bids, the lower 32 name word and step.
     """
-    one, two = F.xxhash64(F.lit(number), word), F.xxhash64(F.lit(-1 - number), word)
+    one, two = F.xxhash64(F.lit(2 * number), "word"), F.xxhash64(F.lit(2 * number + 1), "word")
     r = -F.log(_uniform(one, 0) * _uniform(one, 1))
     c = -F.log(_uniform(two, 0) * _uniform(two, 1))
     b = _uniform(one, 2)
-    step = F.floor(F.col(log_weight) / r + b)
-    bid = F.log(c) - r * (step - b) - r
-    order = (F.greatest(F.least(bid, F.lit(63.0)), F.lit(-63.0)) * F.lit(float(1 << 24))).cast("long")
-    return F.shiftleft(order, 32) + F.xxhash64("word", step).bitwiseAND(0xFFFFFFFF)
+    step = F.floor(F.col("log_weight") / r + b)
+    order = ((F.log(c) - r * (step - b + 1)) * F.lit(2.0**22)).cast("long")
+    return F.shiftleft(order, 32) + F.col("word").bitwiseXOR(F.shiftleft(step, 7)).bitwiseAND(0xFFFFFFFF)
 
 
 def sample_words(texts: DataFrame, keys: list[str], samples: int = _SAMPLES) -> DataFrame:
-    """``keys, digest, samples`` of ``texts(keys, text, copies)``: the winning word of each sample.
+    """``keys, digest, samples`` of ``texts(keys, text)``: the winning word of each sample.
 
-    A word weighs as often as it occurs in one of the ``copies`` equal rows.
-    Two texts agree in a sample with a probability equal to their generalised
+    A word weighs as often as it occurs.  Two texts agree in a sample with a probability equal to their generalised
     Jaccard similarity: the sum of the smaller weights over that of the larger
     ones.  ``samples`` is null for a text without words.
 
@@ -47,12 +45,12 @@ def sample_words(texts: DataFrame, keys: list[str], samples: int = _SAMPLES) ->
     """
     digest = F.sha2("text", 256)
     parts = F.array(*[F.concat(F.lit(f"\0{i}"), F.substring(digest, 16 * i - 15, 16)) for i in range(1, 5)])
-    terms = texts.select(*keys, "copies", F.explode(F.concat(parts, F.split(F.lower("text"), r"\s+"))).alias("term")).where("term != ''")
+    terms = texts.select(*keys, F.explode(F.concat(parts, F.split(F.lower("text"), r"\s+"))).alias("term")).where("term != ''")
     marked = F.col("term").startswith("\0")
-    words = terms.select(*keys, "copies", F.when(marked, F.substring("term", 2, 1).cast("int")).otherwise(0).alias("part"),
+    words = terms.select(*keys, F.when(marked, F.substring("term", 2, 1).cast("int")).otherwise(0).alias("part"),
                          F.when(marked, F.conv(F.substring("term", 3, 16), 16, -10).cast("long")).otherwise(F.xxhash64("term")).alias("word"))
-    weights = words.groupBy(*keys, "part", "word").agg(F.log(F.count(F.lit(1)) / F.max("copies")).alias("log_weight"))
-    bids = [F.min(F.when(F.col("part") == 0, _sample("word", "log_weight", i))).alias(f"s{i}") for i in range(samples)]
+    weights = words.groupBy(*keys, "part", "word").agg(F.log(F.count(F.lit(1))).alias("log_weight"))
+    bids = [F.min(F.when(F.col("part") == 0, _sample(i))).alias(f"s{i}") for i in range(samples)]
     numbers = [F.max(F.when(F.col("part") == i, F.col("word"))).alias(f"d{i}") for i in range(1, 5)]
     won = weights.groupBy(*keys).agg(*bids, *numbers)
     return won.select(*keys, F.concat(*[F.lpad(F.lower(F.hex(f"d{i}")), 16, "0") for i in range(1, 5)]).alias("digest"),
@@ -71,20 +69,21 @@ def fingerprint(samples: Column) -> Column:
     return F.coalesce(F.array_join(F.transform(samples, lambda s: F.lpad(F.lower(F.hex(s)), 8, "0")), ""), F.lit(""))
 
 
-def next_documents(texts: DataFrame) -> DataFrame:
-    """``texts(id, version)`` with ``next_id, next_version``, by descending id; the last is followed by the first.
+def next_documents(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts(id, version, bucket)`` with the next by descending id, and the one that follows each bucket.
 
-    Ids are ordered within buckets of adjacent ids, and only the first of each
-    bucket meets those of other buckets.
+    The last text is followed by the first.  Ids are ordered within buckets of
+    adjacent ids, and only the first of each bucket meets those of others.
     """
     place = F.struct("id", "version")
-    rows = texts.withColumn("bucket", F.floor(F.col("id") / _IDS_PER_BUCKET))
-    heads = rows.groupBy("bucket").agg(F.max(place).alias("head"))
+    heads = texts.groupBy("bucket").agg(F.max(place).alias("head"))
     order = Window.orderBy(F.col("bucket").desc())
-    heads = heads.select("bucket", F.lead("head").over(order).alias("following"), F.max("head").over(Window.partitionBy()).alias("top"))
+    heads = keep(heads.select("bucket", F.coalesce(F.lead("head").over(order), F.max("head").over(Window.partitionBy()))
+                              .alias("following")), "bucket_heads")
     inside = F.lead(place).over(Window.partitionBy("bucket").orderBy(F.col("id").desc(), F.col("version").desc()))
-    return (rows.withColumn("next", inside).join(heads, "bucket").withColumn("next", F.coalesce("next", "following", "top"))
+    rows = (texts.withColumn("next", inside).join(heads, "bucket").withColumn("next", F.coalesce("next", "following"))
             .select(*texts.columns, F.col("next.id").alias("next_id"), F.col("next.version").alias("next_version")))
+    return rows, heads
 
 
 def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,19 +96,29 @@ def edited_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     last = -(1 << 63)
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    docs = docs.withColumn("version", F.xxhash64("text"))
-    sizes = docs.groupBy("id", "version", F.length("text").cast("long").alias("n_chars")).agg(F.count(F.lit(1)).alias("copies"))
-    follows = keep(next_documents(keep(sizes, "sizes")), "following")
-    starts = (docs.withColumnsRenamed({"id": "next_id", "version": "next_version", "text": "next_text"})
-              .join(follows, ["next_id", "next_version"])
-              .select("id", "version", "copies", "n_chars", F.expr("left(next_text, cast(n_chars div 2 as int))").alias("start"))
-              .groupBy("id", "version", "copies", "n_chars").agg(F.min("start").alias("start")))
-    edited = F.concat(F.expr("left(text, cast(n_chars - n_chars div 2 as int))"), F.col("start"))
+    docs = docs.withColumns({"version": F.xxhash64("text"), "bucket": F.floor(F.col("id") / _IDS_PER_BUCKET)})
+    key = ["id", "version"]
+    sizes = docs.groupBy(*key, "bucket", F.length("text").cast("long").alias("n_chars")).agg(F.count(F.lit(1)).alias("copies"))
+    follows, heads = next_documents(keep(sizes, "sizes"))
+    follows = keep(follows, "following")
+
+    # Each bucket also gets the text that follows it, so that one shuffle brings every text to the next one.
+    heads = heads.select("bucket", "following.*").withColumnRenamed("bucket", "before")
+    ends = docs.join(heads, key).select("before", "text").distinct()
+    ends = keep(ends.select(F.lit(None).cast("long").alias("id"), F.lit(None).cast("long").alias("version"), F.col("before").alias("bucket"), "text"),
+                "bucket_ends")
+    order = Window.partitionBy("bucket").orderBy(F.col("id").desc(), F.col("version").desc())
+    place = F.struct("id", "version")
+    rows = (docs.select("id", "version", "bucket", "text").unionByName(ends)
+            .withColumn("repeat", F.coalesce(F.lag(place).over(order) == place, F.lit(False))).where("not repeat")
+            .withColumn("next", F.lead("text").over(order)).where("id is not null"))
+    half = F.expr("cast(length(text) div 2 as int)")
+    edited = F.concat(F.left("text", F.length("text") - half), F.left("next", half))
     both = F.array(F.struct(F.lit(0).alias("side"), F.col("text")), F.struct(F.lit(1).alias("side"), edited.alias("text")))
-    texts = docs.join(starts, ["id", "version"]).select("id", "version", "copies", F.inline(both))
-    sampled = (sample_words(texts, ["id", "version", "side"]).groupBy("id", "version")
+    key = ["bucket", *key]
+    sampled = (sample_words(rows.select(*key, F.inline(both)), [*key, "side"]).groupBy(*key)
                .agg(*[F.max(F.when(F.col("side") == side, F.col(c))).alias(name) for side, c, name in
-                      ((0, "samples", "samples"), (1, "samples", "edited_samples"), (1, "digest", "edited_sha256"))]))
+                      ((0, "samples", "samples"), (1, "samples", "edited_samples"), (1, "digest", "edited_sha256"))]).drop("bucket"))
     sampled = keep(sampled, "samples")
     following = sampled.select(F.col("id").alias("next_id"), F.col("version").alias("next_version"), F.col("samples").alias("next_samples"))
     return (follows.join(sampled, ["id", "version"]).join(following, ["next_id", "next_version"])
