@@ -65,7 +65,7 @@ def page_blocks(html: str) -> Iterator[tuple[str, str, bool]]:
         name = (tag[2] or "").lower()
         if not name:
             continue
-        if name not in _INLINE:
+        if name not in _INLINE and name not in _HIDDEN:
             yield from block()
         if tag[1]:
             if any(x[0] == name for x in stack):
