@@ -29,15 +29,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.special import digamma, lgamma, np_lgamma
+from ..functions.special import digamma, lgamma, log_rising, np_lgamma, np_log_rising
 from ..operators.signals import mixture_quantile
-from ..session import stage
 
-# Width of a log(E) bucket in the summary used for the search.
-LOG_E_BUCKET = 1e-2
-# Most summary rows the driver receives; wider buckets are taken above it.
-MAX_SUMMARY_ROWS = 200_000
-# Counts up to this stay exact when the summary is merged into wider buckets.
+# Width of the log(E) buckets, and of the log(a) buckets of large counts, in the summary used for the search.
+LOG_BUCKET = 0.02
+# Counts up to this stay exact in the summary.
 EXACT_COUNTS = 100
 # Starting points (alpha1, beta1, alpha2, beta2, p) for the search.
 STARTS = [(0.2, 0.1, 2.0, 4.0, 1.0 / 3), (0.5, 0.5, 5.0, 5.0, 0.5), (1.0, 1.0, 0.1, 0.05, 0.8),
@@ -47,52 +44,19 @@ STARTS = [(0.2, 0.1, 2.0, 4.0, 1.0 / 3), (0.5, 0.5, 5.0, 5.0, 0.5), (1.0, 1.0, 0
 def likelihood_summary(cells: DataFrame) -> DataFrame:
     """Pairs grouped by ``a`` and a bucket of ``log E``: ``a, e, w``.
 
-    ``e`` is the weighted mean of E in the bucket and ``w`` the number of
-    pairs; the aggregate combines on the map side.
+    Counts above ``EXACT_COUNTS`` are grouped by ``log a`` too.  ``a`` and
+    ``e`` are means and ``w`` is the number of pairs.  The buckets are the
+    same for any number of pairs, so the summary is bounded by the range of
+    the values, and it combines on the map side.
     """
-    bucket = F.floor(F.log(F.col("expected")) / F.lit(LOG_E_BUCKET))
-    return (cells.where((F.col("a") >= 1) & (F.col("expected") > 0))
-                 .groupBy(F.col("a").cast("double").alias("a"), bucket.alias("bucket"))
-                 .agg(F.avg("expected").alias("e"), F.count(F.lit(1)).cast("double").alias("w"))
+    a, e = F.col("a").cast("double"), F.col("expected")
+    a_key = F.when(a <= EXACT_COUNTS, a).otherwise(-F.floor(F.log(a) / LOG_BUCKET))
+    return (cells.where((a >= 1) & (e > 0))
+                 .groupBy(a_key.alias("a_key"), F.floor(F.log(e) / LOG_BUCKET).alias("e_key"))
+                 .agg(F.avg(a).alias("a"), F.avg(e).alias("e"), F.count(F.lit(1)).cast("double").alias("w"))
                  .select("a", "e", "w"))
 
 
-def merge_summary(summary: DataFrame, width: float) -> DataFrame:
-    """A summary regrouped into ``log E`` buckets of ``width``; large counts by ``log a`` too.
-
-    ``a`` and ``e`` of a merged row are means weighted by ``w``, and ``w``
-    is summed, so the total weight (the number of pairs) is kept.
-    """
-    a, e, w = F.col("a"), F.col("e"), F.col("w")
-    a_key = F.when(a <= EXACT_COUNTS, a).otherwise(-F.floor(F.log(a) / F.lit(width)) - 1)
-    e_key = F.floor(F.log(e) / F.lit(width))
-    return (summary.groupBy(a_key.alias("a_key"), e_key.alias("e_key"))
-                   .agg((F.sum(a * w) / F.sum(w)).alias("a"), (F.sum(e * w) / F.sum(w)).alias("e"),
-                        F.sum(w).alias("w"))
-                   .select("a", "e", "w"))
-
-
-def bounded_summary(cells: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> DataFrame:
-    """The likelihood summary, stored, with at most ``max_rows`` rows.
-
-    Each merge widens the buckets fourfold and reads the previous stored
-    summary, not the pairs.  Merging stops when it no longer shrinks the
-    summary; since counts up to ``EXACT_COUNTS`` stay exact, that floor is
-    about ``EXACT_COUNTS`` rows per remaining ``log E`` bucket.
-    """
-    summary = stage(likelihood_summary(cells), "prior_summary")
-    width = LOG_E_BUCKET
-    n = summary.count()
-    while n > max_rows:
-        width *= 4
-        summary = stage(merge_summary(summary, width), "prior_summary")
-        merged = summary.count()
-        if merged >= n:
-            break
-        n = merged
-    return summary
-
-
 class _Summary:
     """Weighted summary with log-gamma terms precomputed over distinct counts."""
 
@@ -103,9 +67,9 @@ class _Summary:
         self.log_e = np.log(e)
 
     def log_nb(self, alpha, beta):
-        lg = (np_lgamma(alpha + self.ua) - np_lgamma(np.array([alpha]))[0])[self.inv]
-        log_be = np.log(beta + self.e)
-        return lg - self.lg_a1 + alpha * (math.log(beta) - log_be) + self.a * (self.log_e - log_be)
+        rising = np_log_rising(alpha, self.ua)[self.inv]
+        return (rising - self.lg_a1 - alpha * np.log1p(self.e / beta)
+                + self.a * (self.log_e - np.log(beta + self.e)))
 
 
 def np_truncated_loglik(theta, a, e, w) -> float:
@@ -123,8 +87,8 @@ def _summary_loglik(theta, s: _Summary) -> float:
         l2 = s.log_nb(a2, b2)
         m = np.maximum(l1, l2)
         log_mix = m + np.log(p * np.exp(l1 - m) + (1 - p) * np.exp(l2 - m))
-        p0 = p * (b1 / (b1 + s.e)) ** a1 + (1 - p) * (b2 / (b2 + s.e)) ** a2
-        val = log_mix - np.log1p(-np.minimum(p0, 1 - 1e-16))
+        seen = -p * np.expm1(-a1 * np.log1p(s.e / b1)) - (1 - p) * np.expm1(-a2 * np.log1p(s.e / b2))
+        val = log_mix - np.log(seen)
         total = float(np.sum(s.w * val))
     return total if np.isfinite(total) else -np.inf
 
@@ -197,8 +161,7 @@ def search_prior(a: np.ndarray, e: np.ndarray, w: np.ndarray, starts=STARTS):
 def log_nb(a: Column, e: Column, alpha: float, beta: float) -> Column:
     """Column: log P_k(a) of the negative binomial marginal."""
     al, be = F.lit(float(alpha)), F.lit(float(beta))
-    return (lgamma(al + a) - F.lit(math.lgamma(alpha)) - lgamma(a + 1.0)
-            + al * F.log(be / (be + e)) + a * F.log(e / (be + e)))
+    return log_rising(float(alpha), a) - lgamma(a + 1.0) - al * F.log1p(e / be) + a * F.log(e / (be + e))
 
 
 def truncated_loglik(cells: DataFrame, theta) -> Column:
@@ -209,14 +172,14 @@ def truncated_loglik(cells: DataFrame, theta) -> Column:
     l1, l2 = log_nb(a, e, a1, b1), log_nb(a, e, a2, b2)
     m = F.greatest(l1, l2)
     log_mix = m + F.log(F.lit(p) * F.exp(l1 - m) + F.lit(1 - p) * F.exp(l2 - m))
-    p0 = F.lit(p) * F.pow(F.lit(b1) / (F.lit(b1) + e), F.lit(a1)) + \
-        F.lit(1 - p) * F.pow(F.lit(b2) / (F.lit(b2) + e), F.lit(a2))
-    return F.sum(log_mix - F.log(F.lit(1.0) - p0))
+    # The probability of at least one report, without the rounding of 1 - P(0).
+    seen = -F.lit(p) * F.expm1(-F.lit(a1) * F.log1p(e / b1)) - F.lit(1 - p) * F.expm1(-F.lit(a2) * F.log1p(e / b2))
+    return F.sum(log_mix - F.log(seen))
 
 
 def fit_gamma_prior(cells: DataFrame) -> DataFrame:
     """One row: alpha1, beta1, alpha2, beta2, p and the exact log-likelihood."""
-    summary = bounded_summary(cells).toPandas()
+    summary = likelihood_summary(cells).toPandas()
     theta = search_prior(summary["a"].to_numpy(float), summary["e"].to_numpy(float),
                          summary["w"].to_numpy(float))
     a1, b1, a2, b2, p = (float(x) for x in theta)

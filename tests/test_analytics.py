@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from adverselens.functions.special import np_gamma_cdf, np_mixture_quantile
 from adverselens.operators import bayes as B
 from adverselens.operators import causal as CZ
 from adverselens.operators import graph as G
@@ -32,23 +33,52 @@ def test_prior_fit_reaches_the_planted_likelihood(spark):
     assert scored == 0
 
 
-def test_prior_summary_merges_down_to_its_bound_and_keeps_weight(spark):
+def test_prior_summary_keeps_weight_and_small_counts(spark):
     rng = np.random.default_rng(11)
     e = rng.lognormal(0.0, 2.0, 3000)
     a = 1 + rng.poisson(e * rng.gamma(0.5, 4.0, 3000))
     rows = [(f"d{i}", "e", int(x), float(y)) for i, (x, y) in enumerate(zip(a, e))]
     cells = spark.createDataFrame(rows, "drug_name string, event_name string, a bigint, expected double")
-    fine = B.likelihood_summary(cells).count()
-    bound = 300
-    assert fine > bound
-    merged = B.bounded_summary(cells, max_rows=bound).collect()
-    assert len(merged) <= bound
+    merged = B.likelihood_summary(cells).collect()
+    assert len(merged) < len(rows)
     w = np.array([r["w"] for r in merged])
     assert w.sum() == len(rows)
     assert math.isclose(float((np.array([r["a"] for r in merged]) * w).sum()), float(a.sum()), rel_tol=1e-9)
     assert math.isclose(float((np.array([r["e"] for r in merged]) * w).sum()), float(e.sum()), rel_tol=1e-9)
-    small = [r["a"] for r in merged if r["a"] <= B.EXACT_COUNTS]
-    assert all(float(x).is_integer() for x in small)
+    assert all(float(r["a"]).is_integer() for r in merged if r["a"] <= B.EXACT_COUNTS)
+
+
+def test_likelihood_is_exact_for_huge_parameters(spark):
+    # The rising factorial as a plain product, where log-gamma differences would be rounding noise.
+    theta, rows = (3e12, 2e12, 0.4, 0.7, 0.6), [(1, 0.3), (4, 2.5), (30, 11.0)]
+
+    def log_nb(a, e, alpha, beta):
+        rising = math.fsum(math.log(alpha + i) for i in range(a))
+        return rising - math.lgamma(a + 1) - alpha * math.log1p(e / beta) + a * math.log(e / (beta + e))
+
+    a1, b1, a2, b2, p = theta
+    want = 0.0
+    for a, e in rows:
+        mixed = p * math.exp(log_nb(a, e, a1, b1)) + (1 - p) * math.exp(log_nb(a, e, a2, b2))
+        seen = -p * math.expm1(-a1 * math.log1p(e / b1)) - (1 - p) * math.expm1(-a2 * math.log1p(e / b2))
+        want += math.log(mixed / seen)
+    cells = spark.createDataFrame(rows, "a bigint, expected double")
+    assert math.isclose(cells.agg(B.truncated_loglik(cells, theta)).first()[0], want, rel_tol=1e-9)
+    a, e = (np.array(c, float) for c in zip(*rows))
+    assert math.isclose(B.np_truncated_loglik(theta, a, e, np.ones(len(rows))), want, rel_tol=1e-9)
+
+
+def test_gamma_quantile_at_large_shapes():
+    # Reference: the Cornish-Fisher expansion, whose error vanishes as the shape grows.
+    z = -1.6448536269514722
+    for shape, tolerance in ((1e4, 1e-6), (1e7, 1e-10), (1e12, 1e-12)):
+        one = np.ones(1)
+        got = np_mixture_quantile(0.05, [one], [shape * one], [shape * one])[0]
+        want = shape + z * math.sqrt(shape) + (z * z - 1) / 3 + (z ** 3 - 7 * z) / (36 * math.sqrt(shape)) - (
+            3 * z ** 4 + 7 * z * z - 16) / (810 * shape)
+        assert math.isclose(got, want / shape, rel_tol=tolerance)
+    below, above = np_gamma_cdf(np.array([500 - 1e-6, 500 + 1e-6]), np.array([480.0, 480.0]))
+    assert math.isclose(below, above, rel_tol=1e-6)
 
 
 def test_vertex_features_one_hot_atc_groups(spark):
