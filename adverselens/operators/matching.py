@@ -208,7 +208,9 @@ def attach_concepts(drug: DataFrame, lookup: DataFrame) -> DataFrame:
     """Drug rows with ``rxcui, ingredient_rxcui, match_tier`` of their name.
 
     A left join on the unique ``drugname_lower``; the row count cannot change.
+    A name that the lookup does not hold is an error; a null name gets nulls.
     """
-    return drug.join(lookup.select("drugname_lower", "rxcui", "ingredient_rxcui", "match_tier"),
-                     "drugname_lower", "left").select(*drug.columns, "rxcui", "ingredient_rxcui",
-                                                      "match_tier")
+    missing = F.raise_error(F.concat(F.lit("no lookup row for drug name "), F.col("drugname_lower"))).cast("string")
+    tier = F.when(F.col("drugname_lower").isNotNull() & F.col("match_tier").isNull(), missing).otherwise(F.col("match_tier"))
+    return (drug.join(lookup.select("drugname_lower", "rxcui", "ingredient_rxcui", "match_tier"), "drugname_lower", "left")
+            .select(*drug.columns, "rxcui", "ingredient_rxcui", tier.alias("match_tier")))

@@ -8,7 +8,7 @@ from ..session import new_run_dir
 from . import sqltext as _q
 from ..sources.archives import archive_inventory as inventory_of
 from ..sources.archives import require_selection
-from ..sources.tables import REPORT_TABLES, read_report
+from ..sources.tables import REPORT_TABLES, read_report, table_path
 from ..streaming.patient_store import ingest_new_quarter as merge_new_quarter
 from ..streaming.patient_store import stream_ingest
 
@@ -33,8 +33,7 @@ def stream_ingest_reports(spark: SparkSession, data_dir: str, store_root: str |
     """Stream the landed patient rows into a store and return the maintained table."""
     root = store_root or new_run_dir(spark, "patient_stream")
     raw = read_report(spark, data_dir, "demo")
-    return stream_ingest(spark, data_dir, root, raw.schema,
-                         file_pattern=f"{REPORT_TABLES['demo']}*.parquet")
+    return stream_ingest(spark, table_path(data_dir, REPORT_TABLES["demo"]), root, raw.schema)
 
 
 # Reference SQL (DuckDB): the landed archives with quarter, year, era and selection (no filter).

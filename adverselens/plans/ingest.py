@@ -18,7 +18,8 @@ from ..functions.text import clean_name
 from ..operators.cases import keep_current_versions, latest_case_version, parse_child, parse_demo
 from ..sources.archives import current_era
 from ..sources.sinks import write_partitioned
-from ..sources.tables import LOCATOR, read_report
+from ..session import path_exists
+from ..sources.tables import LOCATOR, REPORT_TABLES, read_report, table_path
 from . import sqltext as _q
 
 log = logging.getLogger(__name__)
@@ -90,12 +91,16 @@ def ingest_outc(spark: SparkSession, data_dir: str, demo: DataFrame | None = Non
 
 
 def cleaned_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The four cleaned tables, sharing one patient-table plan."""
+    """The cleaned tables whose raw tables have landed, sharing one patient-table plan.
+
+    The child tables follow the patient table, so without that there are none.
+    """
+    landed = [t for t in REPORT_TABLES if path_exists(spark, table_path(data_dir, REPORT_TABLES[t]))]
+    if "demo" not in landed:
+        return {}
     demo = ingest_demo(spark, data_dir)
-    return {"demo": demo,
-            "drug": ingest_drug(spark, data_dir, demo),
-            "reac": ingest_reac(spark, data_dir, demo),
-            "outc": ingest_outc(spark, data_dir, demo)}
+    children = {"drug": ingest_drug, "reac": ingest_reac, "outc": ingest_outc}
+    return {"demo": demo} | {t: build(spark, data_dir, demo) for t, build in children.items() if t in landed}
 
 
 def run_ingest(spark: SparkSession, data_dir: str, out_dir: str,

@@ -41,8 +41,9 @@ def validate_tables(spark: SparkSession, tables: dict[str, DataFrame],
     return quality.validation_summary(findings(spark, tables, expected), incomplete=incomplete)
 
 
-def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_tables(spark, cleaned_tables(spark, data_dir))
+def validate_reports(spark: SparkSession, data_dir: str, expected: DataFrame | None = None) -> DataFrame:
+    """One verdict over the cleaned tables; ``expected`` has the row range of each quarter."""
+    return validate_tables(spark, cleaned_tables(spark, data_dir), expected)
 
 
 def validate_stored(spark: SparkSession, out_dir: str, report_dir: str) -> int:

@@ -44,12 +44,12 @@ def archive_era(archive: Column) -> Column:
 def tag_period(df: DataFrame) -> DataFrame:
     """Add ``quarter`` and ``year`` from the archive name."""
     q = archive_quarter(F.col("archive"))
-    return df.withColumn("quarter", q).withColumn("year", F.substring(q, 1, 4).cast("int"))
+    return df.withColumn("quarter", q).withColumn("year", F.substring(q, 1, 4).try_cast("int"))
 
 
 def current_era(df: DataFrame) -> DataFrame:
-    """Rows of archives in the current layout (2014 on, or with no year)."""
-    return df.where(F.coalesce(archive_year(F.col("archive")) >= CURRENT_ERA_START, F.lit(True)))
+    """Rows of archives in the current layout, from 2014 on; an archive without a year is left out."""
+    return df.where(archive_year(F.col("archive")) >= CURRENT_ERA_START)
 
 
 def archive_inventory(tables: list[DataFrame], quarter_filter: str | None = None) -> DataFrame:
@@ -79,14 +79,7 @@ def archive_inventory(tables: list[DataFrame], quarter_filter: str | None = None
 
 
 def require_selection(inventory: DataFrame) -> DataFrame:
-    """Fail when no archive is selected; otherwise return the inventory unchanged.
-
-    The inventory has one row per archive, so the check is a window over a
-    handful of rows evaluated in the same job that produces the result.
-    """
-    from pyspark.sql import Window
-    n_selected = F.count_if(F.col("selected")).over(Window.partitionBy())
-    return inventory.withColumn(
-        "selected",
-        F.when(n_selected > 0, F.col("selected"))
-        .otherwise(F.raise_error(F.lit("no landed archive matches the quarter filter")).cast("boolean")))
+    """Fail at once when no archive is selected; otherwise return the inventory unchanged."""
+    if inventory.where("selected").isEmpty():
+        raise ValueError("no landed archive matches the quarter filter")
+    return inventory

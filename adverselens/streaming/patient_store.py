@@ -121,13 +121,6 @@ class PatientStore:
         quarters = [r[0] for r in parsed.select("quarter").distinct().collect()]
         return self.commit(new_state, quarters, batch_id)
 
-    def last_batch_id(self) -> int | None:
-        c = self.commits()
-        if c is None:
-            return None
-        row = c.agg(F.max("batch_id")).first()
-        return None if row is None or row[0] is None else int(row[0])
-
 
 def ingest_new_quarter(spark: SparkSession, raw_demo: DataFrame, root: str,
                        quarter: str | None = None) -> DataFrame:
@@ -147,29 +140,25 @@ def ingest_new_quarter(spark: SparkSession, raw_demo: DataFrame, root: str,
     return store.table()
 
 
-def stream_ingest(spark: SparkSession, landing_dir: str, root: str, schema,
-                  file_pattern: str = "*.parquet", checkpoint: str | None = None,
+def stream_ingest(spark: SparkSession, landing: str, root: str, schema, checkpoint: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest landed patient files as a stream into a store; returns the table.
 
-    Each micro-batch is merged with ``foreachBatch``.  A batch already
-    committed (its id is recorded with the version) is skipped on replay;
-    replaying it anyway would change nothing, as the merge is idempotent.
-    Progress is checkpointed so that a restart resumes where it stopped.
-    ``landing_dir`` is watched for new files matching ``file_pattern``.
+    Each micro-batch is merged with ``foreachBatch``.  A batch that comes
+    again after a restart, or with a new checkpoint over an old store, changes
+    nothing, as the merge is idempotent.  Progress is checkpointed so that a
+    restart resumes where it stopped.  ``landing`` is a table: a Parquet file,
+    or a folder that is watched for new ones.
     """
     store = PatientStore(spark, root)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        done = store.last_batch_id()
-        if done is not None and batch_id <= done:
-            return
         store.merge_rows(batch, batch_id)
 
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(landing_dir).writeStream
+    query = (reader.parquet(landing).writeStream
              .foreachBatch(merge_batch)
              .option("checkpointLocation", checkpoint or f"{root}/_stream_checkpoint")
              .trigger(availableNow=True).start())
