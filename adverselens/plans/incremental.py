@@ -33,7 +33,9 @@ def stream_ingest_reports(spark: SparkSession, data_dir: str, store_root: str |
     """Stream the landed patient rows into a store and return the maintained table."""
     root = store_root or new_run_dir(spark, "patient_stream")
     raw = read_report(spark, data_dir, "demo")
-    return stream_ingest(spark, table_path(data_dir, REPORT_TABLES["demo"]), root, raw.schema)
+    # As a pattern, the path may be a single file as well as a folder.
+    landing = table_path(data_dir, REPORT_TABLES["demo"]).replace(".parquet", ".parque[t]")
+    return stream_ingest(spark, landing, root, raw.schema)
 
 
 # Reference SQL (DuckDB): the landed archives with quarter, year, era and selection (no filter).
