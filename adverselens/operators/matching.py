@@ -33,9 +33,6 @@ UNMATCHED_TIERS = ["unmapped", "empty"]
 FUZZY_THRESHOLD = 88
 PREFIX_LEN = 3
 FIRST_WORD_MIN_LEN = 4
-# Candidate sets up to this many names are broadcast to the fuzzy join;
-# larger vocabularies use a shuffle join on (prefix, length).
-BROADCAST_CANDIDATES = 2_000_000
 
 
 def distinct_names(drug: DataFrame, column: str = "drugname_lower") -> DataFrame:
@@ -119,8 +116,6 @@ def match_fuzzy(queries: DataFrame, index: DataFrame, threshold: int = FUZZY_THR
           .withColumn("cand_len", F.explode(F.sequence(lo, F.greatest(lo, hi))))
           .where(F.col("cand_len") <= hi))
     cands = _candidates(index)
-    if cands.count() <= BROADCAST_CANDIDATES:
-        cands = F.broadcast(cands)
     pairs = q.join(cands, ["prefix", "cand_len"])
     pairs = pairs.where(levenshtein_compatible(F.col("q_sorted"), F.col("cand_sorted"),
                                                F.col("q_len"), F.col("cand_len"), threshold))

@@ -80,11 +80,15 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
 
     Cuts the lineage of a result that later steps read several times: they
     read the stored files instead of re-running the plan, and a lost
-    executor does not force a recomputation from the raw tables.
+    executor does not force a recomputation from the raw tables.  Hadoop
+    deletes the folder when the application ends.
     """
-    path = new_run_dir(df.sparkSession, name)
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+    return spark.read.parquet(path)
 
 
 def scalar(df: DataFrame):

@@ -39,24 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the session has cores.
-
-    A small table stored as one file with one row group is read by a single
-    task, and every per-row parse after it would run on one core.  Large
-    inputs come in many splits and pass through unchanged, so no shuffle is
-    added where the scan is already parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_report(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw report table (``demo``, ``drug``, ``reac`` or ``outc``) with its locator."""
-    return spread(read_table(spark, data_dir, REPORT_TABLES[table],
-                             LOCATOR + REPORT_FIELDS[table]))
+    return read_table(spark, data_dir, REPORT_TABLES[table], LOCATOR + REPORT_FIELDS[table])
 
 
 def read_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
