@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as C
 from ..operators import relational as R
-from ..session import stage
+from ..session import new_run_dir, stage
 from ..sources.sinks import export_jdbc, write_if_not_empty, write_table
 from ..sources.tables import read_catalog, read_pair_effects
 from . import sqltext as _q
+from .analytics import score_links, triangulate
 from .ingest import (CURRENT_CASES_SQL, CURRENT_DRUG_ROWS_SQL, CURRENT_OUTCOME_ROWS_SQL,
                      CURRENT_REACTION_ROWS_SQL, cleaned_tables, ingest_demo, ingest_drug, ingest_outc,
                      ingest_reac)
 from .names import INGREDIENT_MAP_SQL, attach_drug_concepts, ingredient_map
+from .signals import signal_table, stored_contingency
 
 
 def worst_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,32 +53,64 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraint_violations(r["reports"], r["report_drugs"], r["report_events"])
 
 
+def signal_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The relational signal tables: statistics, link scores, and validated pairs that refer to both.
+
+    Ids are unique within a table.  The first two tables are stored before
+    they are referred to, so that their ids stay as they are.
+    """
+    cells = stored_contingency(spark, data_dir)
+    signals = stage(signal_table(spark, data_dir, cells=cells), "signals")
+    scores = stage(score_links(spark, data_dir, cells=cells), "link_scores")
+    statistics = [F.col(c).try_cast("decimal(10,4)").alias(c) for c in
+                  ("prr", "prr_lower95", "ror", "ror_lower95", "ebgm", "eb05")]
+    number = F.monotonically_increasing_id().alias("id")
+    disproportionality = stage(signals.select(number, "drug_name", "event_name", F.col("n_reports").cast("int"), *statistics),
+                               "disproportionality")
+    numbered = stage(scores.select(number, "drug_name", "event_name", F.col("score").cast("decimal(8,6)"), "model_version"),
+                     "numbered_scores")
+    pair = ["drug_name", "event_name"]
+    validated = (triangulate(signals, scores)
+                 .join(disproportionality.select(*pair, F.col("id").alias("disp_id")), pair)
+                 .join(numbered.select(*pair, F.col("id").alias("gnn_id")), pair)
+                 .select(number, *pair, "disp_id", "gnn_id", F.col("agreement_score").cast("decimal(6,4)"), "status"))
+    return {"disproportionality": disproportionality, "link_scores": numbered, "validated_pairs": validated}
+
+
+def _load(spark: SparkSession, tables: dict[str, DataFrame], url: str | None, out_dir: str | None,
+          properties: dict | None) -> dict[str, DataFrame]:
+    """Append the tables through JDBC, or write them as Parquet below a folder; returns what was loaded."""
+    if url is not None:
+        for name, df in tables.items():
+            export_jdbc(df, url, name, properties=properties)
+        return tables
+    out = out_dir or new_run_dir(spark, "relational_store")
+    for name, df in tables.items():
+        write_table(df, f"{out}/{name}.parquet")
+    return {name: spark.read.parquet(f"{out}/{name}.parquet") for name in tables}
+
+
+def export_signal_tables(spark: SparkSession, data_dir: str, url: str | None = None,
+                         out_dir: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Publish the three signal tables and return the disproportionality statistics.
+
+    They go where :func:`load_relational_store` puts its tables.
+    """
+    return _load(spark, signal_tables(spark, data_dir), url, out_dir, properties)["disproportionality"].drop("id")
+
+
 def load_relational_store(spark: SparkSession, data_dir: str, url: str | None = None,
                           out_dir: str | None = None, properties: dict | None = None) -> DataFrame:
-    """Load the three report tables into a relational store and count rows per table.
+    """Load the report and signal tables into a relational store and count rows per table.
 
     With a JDBC ``url`` the tables are appended through JDBC; without one
     they are written as Parquet tables below ``out_dir`` (by default a new
     folder under the checkpoint root), the shape the store is loaded from.
     """
-    from ..session import new_run_dir
-    tables = relational_tables(spark, data_dir)
-    out = None
-    if url is None:
-        out = out_dir or new_run_dir(spark, "relational_store")
-    counts = []
-    for name, df in tables.items():
-        if url is not None:
-            export_jdbc(df, url, name, properties=properties)
-        else:
-            write_table(df, f"{out}/{name}.parquet")
-            df = spark.read.parquet(f"{out}/{name}.parquet")
-        counts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
-                        .select(F.lit(name).alias("table_name"), "n_rows"))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    tables = _load(spark, relational_tables(spark, data_dir) | signal_tables(spark, data_dir), url, out_dir, properties)
+    counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+              for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def approved_drug_classes(spark: SparkSession, data_dir: str) -> DataFrame:
