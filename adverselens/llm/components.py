@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adverselens.llm.tables import keep
+from adverselens.llm.tables import discard, keep
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = (large.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .unionByName(low.select("a", F.col("low").alias("b"))).where("a != b").distinct())
-        links = keep(small, "links")
+        used, links = (links, large), keep(small, "links")
+        for table in used:
+            discard(table)
         after = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if after == before:
             break

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from adverselens.llm.tables import keep, packed, read_table
+from adverselens.llm.tables import discard, keep, quoted, read_table
 from adverselens.llm.words import mix, text_blocks
 
 #: Length of the strings by which windows first meet.
@@ -74,6 +75,19 @@ def _exact(data: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), signed=True)
 
 
+@F.arrow_udf(T.BinaryType())
+def _compressed(texts: pa.Array) -> pa.Array:
+    """Texts as Zstandard frames behind their size, which halves what a shuffle writes."""
+    raw = (None if text is None else text.encode() for text in texts.to_pylist())
+    return pa.array([None if r is None else len(r).to_bytes(8) + pa.compress(r, codec="zstd", asbytes=True) for r in raw], pa.binary())
+
+
+@F.arrow_udf(T.StringType())
+def _restored(frames: pa.Array) -> pa.Array:
+    return pa.array([None if f is None else pa.decompress(f[8:], int.from_bytes(f[:8]), codec="zstd", asbytes=True).decode()
+                     for f in frames.to_pylist()], pa.string())
+
+
 def _runs(length: int):
     def runs(texts: pa.Array) -> pa.Array:
         sizes, columns = [], []
@@ -150,11 +164,13 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     key = ["anchor", "whole"]
     runs = keep(docs.select("id", "version", F.explode(_runs(length)(F.col("text"))).alias("run")).select("id", "version", "run.*"),
                 "window_runs")
-    runs = keep(runs.join(_repeated(runs, ["anchor"]), "anchor", "left_semi"), "window_runs")
+    every, runs = runs, keep(runs.join(_repeated(runs, ["anchor"]), "anchor", "left_semi"), "repeated_runs")
+    discard(every)
     pieces = (_open(runs, *key, ["id", "version", "start", "windows", "distance"])
               .groupBy("id", "version").agg(F.collect_list(F.struct(*key, "start", "windows", "distance")).alias("runs")))
     cut = F.arrow_udf(_cut, "array<binary>")
-    pieces = keep(_join_documents(docs, pieces, "inner")
+    texts = docs.select("id", "version", _compressed("text").alias("frame"))
+    pieces = keep(_join_documents(texts, pieces, "inner").withColumn("text", _restored("frame"))
                   .select(F.explode(F.arrays_zip("runs", cut("text", "runs", F.lit(length)).alias("bytes"))).alias("p"))
                   .select("p.runs.*", "p.bytes").dropDuplicates(key), "window_pieces")
 
@@ -214,13 +230,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     removed bytes).  Null texts are empty.  Rows that repeat each other are
     two documents with the same text, so what is long enough in them goes.
     """
-    rows = packed(docs)
-    row = F.col("row")
-    rows = rows.select("row", row.getField(id_col).alias("id"), F.xxhash64(row.getField(text_col)).alias("version"))
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
-    marked = _join_documents(rows, repeated_spans(texts, length), "left")
-    return (marked.select("row", _remove(length)(row.getField(text_col), F.col("spans")).alias("out"))
-            .select("row", "out.*"))
+    text = quoted(text_col)
+    texts = docs.select(quoted(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    others = F.struct(F.lit(0).alias("_"), *[quoted(c) for c in docs.columns if c != text_col])
+    rows = docs.select(others.alias("others"), quoted(id_col).alias("id"), F.xxhash64(text).alias("version"), _compressed(text).alias("frame"))
+    marked = _join_documents(rows, repeated_spans(texts, length), "left").withColumn("text", _restored("frame"))
+    row = F.struct(*[(F.col("text") if c == text_col else F.col("others").getField(c)).alias(c) for c in docs.columns])
+    return marked.select(row.alias("row"), _remove(length)(F.col("text"), F.col("spans")).alias("out")).select("row", "out.*")
 
 
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:

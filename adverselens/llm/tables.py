@@ -24,9 +24,22 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
-    return spark.read.schema(df.schema).parquet(path)
+    files, folder = _hadoop_folder(spark, path)
+    files.deleteOnExit(folder)
+    kept = spark.read.schema(df.schema).parquet(path)
+    kept.kept_at = path
+    return kept
+
+
+def discard(kept: DataFrame) -> None:
+    """Delete the files of a table that :func:`keep` returned, once no later step reads it."""
+    files, folder = _hadoop_folder(kept.sparkSession, kept.kept_at)
+    files.delete(folder, True)
+
+
+def _hadoop_folder(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
 def packed(docs: DataFrame) -> DataFrame:
