@@ -78,14 +78,15 @@ def _exact(data: bytes) -> int:
 @F.arrow_udf(T.BinaryType())
 def _compressed(texts: pa.Array) -> pa.Array:
     """Texts as Zstandard frames behind their size, which halves what a shuffle writes."""
-    raw = (None if text is None else text.encode() for text in texts.to_pylist())
-    return pa.array([None if r is None else len(r).to_bytes(8) + pa.compress(r, codec="zstd", asbytes=True) for r in raw], pa.binary())
+    views = (text.as_buffer() for text in texts)
+    return pa.array((None if v is None else v.size.to_bytes(8) + pa.compress(v, codec="zstd", asbytes=True) for v in views), pa.binary())
 
 
 @F.arrow_udf(T.StringType())
 def _restored(frames: pa.Array) -> pa.Array:
-    return pa.array([None if f is None else pa.decompress(f[8:], int.from_bytes(f[:8]), codec="zstd", asbytes=True).decode()
-                     for f in frames.to_pylist()], pa.string())
+    views = (frame.as_buffer() for frame in frames)
+    return pa.array((None if v is None else pa.decompress(v[8:], int.from_bytes(v[:8]), codec="zstd", asbytes=True) for v in views),
+                    pa.string())
 
 
 def _runs(length: int):
