@@ -165,7 +165,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     key = ["anchor", "whole"]
     runs = keep(docs.select("id", "version", F.explode(_runs(length)(F.col("text"))).alias("run")).select("id", "version", "run.*"),
                 "window_runs")
-    every, runs = runs, keep(runs.join(_repeated(runs, ["anchor"]), "anchor", "left_semi"), "repeated_runs")
+    # Stored first, so that the join reads plain shuffles, which adaptive execution can split at a hot anchor.
+    anchors = keep(_repeated(runs, ["anchor"]), "repeated_anchors")
+    every, runs = runs, keep(runs.join(anchors, "anchor", "left_semi"), "repeated_runs")
     discard(every)
     pieces = (_open(runs, *key, ["id", "version", "start", "windows", "distance"])
               .groupBy("id", "version").agg(F.collect_list(F.struct(*key, "start", "windows", "distance")).alias("runs")))
