@@ -135,6 +135,17 @@ def test_personal_data(spark):
     assert got == {1: [(k, m, m) for k, m in enumerate(want)], 2: [], 3: []}
 
 
+def test_loosely_written_personal_data(spark):
+    # Invented addresses and numbers.
+    strict = [(i, f"{prose(i, 6)} +1 ({200 + i}) 555-01{i:02} {prose(i, 3)} w{i}@mail{i % 7}.example.com end") for i in range(60)]
+    other = [(100 + i, f"{prose(i, 5)} 20{i:02}-03-1{i % 9} {prose(i, 2)} {7 * i + 1000} 2000 3000 4000 and see you (at) home{i}") for i in range(60)]
+    loose = {200: ["(212) 555-0100"], 201: ["212-555-0101", "jo.doe (at) acme.org"], 202: ["ann [at] example.com"], 203: ["1 (212) 555-0102"]}
+    planted = [(i, "Please call or write " + " or ".join(x) + ", thanks.") for i, x in loose.items()]
+    rows = spark.createDataFrame(strict + other + planted, "doc_id int, text string")
+    got = {r["id"]: sorted(s["match"] for s in r["added"]) for r in personal_data.find_personal_data(rows).collect() if r["added"]}
+    assert got == {i: sorted(x) for i, x in loose.items()}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Invented insults mark the toxic class.
     rows = [(i, prose(i, 25) + (f" grobnik{i % 4} " if i % 3 == 0 else "") + prose(i + 1, 5)) for i in range(300)] + [(300, None)]
