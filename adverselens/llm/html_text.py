@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -17,7 +18,7 @@ from adverselens.llm.url_rules import url_host
 #: Elements whose content is never text of the page.
 _HIDDEN = {"script", "style", "noscript", "template", "svg", "head", "title", "iframe", "object", "canvas", "textarea"}
 #: Elements that stand beside the main text wherever they occur.
-_BESIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+_BESIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu"}
 #: Elements that do not break a line of text.
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
            "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
@@ -34,22 +35,41 @@ _SPACE = re.compile(r"\s+")
 _ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
 
 
-def page_blocks(html: str) -> Iterator[tuple[str, str, bool]]:
+def page_blocks(html: str) -> list[tuple[str, str, bool]]:
     """(element path, text, beside) of each block of a page in page order.
 
-    ``beside`` says that an element around the block names itself as a menu,
-    footer, advert or the like.  An unclosed element ends with its parent.
+    ``beside`` says that an element around the block is or names itself as a
+    menu, footer, advert or the like.  A name or form around the page's only
+    articles, or around most of its text, belongs to the layout and does not
+    count.  An unclosed element ends with its parent.
     """
-    stack: list[tuple[str, str, bool, bool]] = []
+    blocks = list(_raw_blocks(html))
+    texts = [b for b in blocks if not b[2]]
+    free = [b for b in texts if not b[3]]
+    total, layout = sum(len(b[1]) for b in texts), set()
+    if not any(b[4] is not None for b in free):
+        layout = {element for b in texts for element in b[4] or ()}
+    if not any(b[4] is not None for b in free) or 10 * sum(len(b[1]) for b in free) < total:
+        sizes: Counter[int] = Counter()
+        for _, text, _, around, _ in texts:
+            sizes.update(dict.fromkeys(around, len(text)))
+        layout |= {element for element, size in sizes.items() if 2 * size > total}
+    return [(path, text, beside or not layout.issuperset(around)) for path, text, beside, around, _ in blocks]
+
+
+def _raw_blocks(html: str) -> Iterator[tuple[str, str, bool, list[int], list[int] | None]]:
+    """(element path, text, beside by tag, named elements and forms around it, those around its article) of each block."""
+    stack: list[tuple[str, str, bool, bool, int]] = []
     pieces: list[str] = []
     at = 0
 
-    def block() -> Iterator[tuple[str, str, bool]]:
+    def block() -> Iterator[tuple[str, str, bool, list[int], list[int] | None]]:
         text = _SPACE.sub(" ", unescape("".join(pieces))).strip()
         pieces.clear()
         if text:
-            outer = [x for x in stack if x[0] not in _INLINE]
-            yield "/".join(x[1] for x in outer), text, any(x[2] for x in stack)
+            article = next((i for i, x in enumerate(stack) if x[0] in ("article", "main")), None)
+            yield ("/".join(x[1] for x in stack if x[0] not in _INLINE), text, any(x[2] for x in stack), [x[4] for x in stack if x[4]],
+                   None if article is None else [x[4] for x in stack[:article] if x[4]])
 
     while at < len(html):
         hidden = bool(stack) and stack[-1][3]
@@ -72,14 +92,17 @@ def page_blocks(html: str) -> Iterator[tuple[str, str, bool]]:
                 while stack.pop()[0] != name:
                     pass
         elif name not in _VOID and not tag[3].endswith("/"):
+            if stack and stack[-1][0] == "head" and name not in _HIDDEN:
+                stack.pop()
+                hidden = bool(stack) and stack[-1][3]
             if name in ("p", "li", "td", "tr", "option") and stack and stack[-1][0] == name:
                 stack.pop()
             names = " ".join("".join(x) for x in _ATTRIBUTE.findall(tag[3]))
             in_article = any(x[0] in ("article", "main") for x in stack)
-            beside = name in _BESIDE or (name == "header" and not in_article) or (
-                name not in ("html", "body", "article", "main") and bool(_NAMED.search(names)))
+            beside = name in _BESIDE or (name == "header" and not in_article)
+            named = name == "form" or (name not in ("html", "body", "article", "main") and bool(_NAMED.search(names)))
             label = name + ("." + _SPACE.sub(".", names.strip().lower()) if names.strip() else "")
-            stack.append((name, re.sub(r"\d+", "0", label), beside, hidden or name in _HIDDEN))
+            stack.append((name, re.sub(r"\d+", "0", label), beside, hidden or name in _HIDDEN, at if named else 0))
     yield from block()
 
 

@@ -125,6 +125,20 @@ def test_main_text_with_and_without_an_article(spark):
     assert got[3] == "Story 3& more\nSecond part 3" and got[8] == "Title\nText here" and got[9] == got[10] == ""
 
 
+def main_texts(spark, pages):
+    rows = spark.createDataFrame(pages, "page_id int, url string, html string")
+    return {r["page_id"]: r["text"] for r in html_text.extract_main_text(rows).select("row.page_id", "text").collect()}
+
+
+def test_articles_within_named_layout_and_open_head(spark):
+    article = f"<article><p>{prose(1, 20)}</p></article>"
+    pages = [f"<div class='layout has-sidebar'><nav>Menu</nav>{article}</div>", f"<form><div>{prose(1, 20)}</div><p class=footer>End</p></form>",
+             f"<html><head><meta charset=utf-8><title>T</title><body>{article}", f"<head><title>T</title><p>{prose(1, 20)}",
+             f"{article}<div class=comments><article>{prose(2, 30)}</article></div>"]
+    got = main_texts(spark, [(i, f"http://h{i}.com/", html) for i, html in enumerate(pages)])
+    assert got == dict.fromkeys(range(5), prose(1, 20))
+
+
 def test_personal_data(spark):
     # Invented addresses and numbers.
     text = "é me@ab.example.com, 10.2.3.4 and 300.1.1.1 or +1 (212) 555-0100; card 4111 1111 1111 1111 not 4111 1111 1111 1112"
