@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adverselens.llm.tables import keep, packed, read_table
@@ -33,6 +33,8 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][a-zA-Z0
 _ATTRIBUTE = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 _SPACE = re.compile(r"\s+")
 _ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:[./]|$)")
+#: Characters of fixed text that a page may lose even if they are most of it.
+_LONGEST_NOTICE = 400
 
 
 def page_blocks(html: str) -> list[tuple[str, str, bool]]:
@@ -111,58 +113,85 @@ def _code(*parts: str) -> int:
 
 
 def _free_blocks(pages: pa.Array) -> pa.Array:
-    """Codes of the blocks that neither an article nor a named surrounding element holds."""
-    return pa.array([sorted({_code(path, text) for path, text, beside in page_blocks(page.as_py() or "")
-                             if not beside and not _ARTICLE.search(path)}) for page in pages], pa.list_(pa.int64()))
+    """Codes of the blocks that no menu, footer or the like holds, in page order."""
+    return pa.array([list(dict.fromkeys(_code(path, text) for path, text, beside in page_blocks(page.as_py() or "") if not beside))
+                     for page in pages], pa.list_(pa.int64()))
 
 
-def _main_text(pages: pa.Array, templates: pa.Array) -> pa.Array:
+def _size(blocks: list[tuple[str, str, bool]]) -> int:
+    return sum(len(b[1]) for b in blocks)
+
+
+def _main_text(pages: pa.Array, templates: pa.Array, sections: pa.Array) -> pa.Array:
     texts = []
-    for page, template in zip(pages, templates, strict=True):
-        fixed = set(template.as_py() or ())
+    for page, template, section in zip(pages, templates, sections, strict=True):
+        outer, inner = set(template.as_py() or ()), set(section.as_py() or ())
         blocks = [b for b in page_blocks(page.as_py() or "") if not b[2]]
-        if any(_ARTICLE.search(path) for path, _, _ in blocks):
-            blocks = [b for b in blocks if _ARTICLE.search(b[0])]
-        elif fixed:
-            blocks = [b for b in blocks if _code(b[0], b[1]) not in fixed]
-        texts.append("\n".join(text for _, text, _ in blocks))
+        sure = [b for b in blocks if _code(b[0], b[1]) in outer and not _ARTICLE.search(b[0])]
+        rest = [b for b in blocks if b not in sure]
+        fixed = [b for b in rest if _code(b[0], b[1]) in outer | inner]
+        # Long texts that make up most of a page are an article that others copy, not a notice.
+        if _size(fixed) <= max(_LONGEST_NOTICE, _size(rest) // 2):
+            rest = [b for b in rest if b not in fixed]
+        article = [b for b in rest if _ARTICLE.search(b[0])]
+        if not outer and 2 * _size(article) > _size(rest):
+            rest = article
+        texts.append("\n".join(b[1] for b in rest))
     return pa.array(texts, pa.string())
 
 
 def host_templates(pages: DataFrame, min_pages: int = 5, min_share: float = 0.5) -> DataFrame:
-    """``host, template``: codes of the fixed blocks of each host, from ``pages(host, html)``.
-
-    Blocks that occur on exactly the same pages of a host form a class.  A
-    class belongs to the host's template when its pages are at least
-    ``min_pages`` and ``min_share`` of all.  Pages with the same free blocks
-    count once, so copies of one article do not look like a template.
+    """``host, template, sections``: codes of the fixed blocks of each host, from ``pages(host, html)``.
+
+    Blocks that occur on exactly the same pages of a host form a class, if
+    these are at least ``min_pages``.  The classes on ``min_share`` or more of
+    the host's pages are its template.  A smaller class is nested in a slot of
+    the template when each of its blocks always follows the same block of
+    that.  It belongs to a section of the host when its blocks keep their order
+    and leave a slot between them on every page; a quoted passage leaves none.
+    Pages with the same free blocks count once, so copies of one article do
+    not look like a template.
     """
     free = pages.select("host", F.arrow_udf(_free_blocks, "array<bigint>")("html").alias("blocks")).where("size(blocks) > 0").distinct()
     free = keep(free.withColumn("page", F.xxhash64("blocks")), "free_blocks")
     sizes = free.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages"))
-    blocks = (free.select("host", "page", F.explode("blocks").alias("block")).groupBy("host", "block")
-              .agg(F.count(F.lit(1)).alias("pages"), F.bit_xor("page").alias("occurrence"))
-              .where(F.col("pages") >= min_pages))
-    classes = blocks.groupBy("host", "occurrence", "pages").agg(F.collect_list("block").alias("blocks"))
-    return (classes.join(sizes, "host").where(F.col("pages") >= min_share * F.col("host_pages"))
-            .groupBy("host").agg(F.flatten(F.collect_list("blocks")).alias("template")))
+    placed = free.select("host", "page", F.posexplode("blocks").alias("at", "block"))
+    blocks = (placed.groupBy("host", "block").agg(F.count(F.lit(1)).alias("pages"), F.bit_xor("page").alias("occurrence"))
+              .where(F.col("pages") >= min_pages).join(sizes, "host")
+              .select("host", "block", "occurrence", (F.col("pages") >= min_share * F.col("host_pages")).alias("outer")))
+    blocks = keep(blocks, "repeated_blocks")
+    template = blocks.where("outer").groupBy("host").agg(F.collect_list("block").alias("template"))
+
+    before = Window.partitionBy("host", "page").orderBy("at")
+    known = (placed.join(blocks, ["host", "block"])
+             .withColumn("slot", F.last(F.when(F.col("outer"), F.col("block")), ignorenulls=True).over(before)).where("not outer"))
+    on_page = known.groupBy("host", "occurrence", "page").agg(
+        F.array_sort(F.collect_list(F.struct("at", "block", "slot"))).alias("members"))
+    order = F.xxhash64("members.block", "members.slot")
+    slot_inside = F.element_at("members", -1)["at"] - F.element_at("members", 1)["at"] >= F.size("members")
+    sections = (on_page.groupBy("host", "occurrence")
+                .agg(F.min(order).alias("low"), F.max(order).alias("high"), F.min(slot_inside).alias("open"), F.first("members.block").alias("blocks"))
+                .where("low = high and open").groupBy("host").agg(F.flatten(F.collect_list("blocks")).alias("sections")))
+    return template.join(sections, "host", "full")
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", **template) -> DataFrame:
     """``row`` (all columns as they came) and ``text``, the main text of each page.
 
-    A page with an article (an ``article`` or ``main`` element) gives that.
-    Otherwise the blocks of its host's template are taken away and the slots
-    that are left give the text.  Menus, headers, footers, adverts, forms and
-    comments that elements name as such never count.  White space within a
-    block becomes one blank, and blocks are joined by line breaks.  Null and
-    empty pages have an empty text; pages without a host share one template.
+    The blocks of the host's template and of its sections are taken away, also
+    within articles, and the slots that are left give the text.  Without a
+    template, as on hosts with few pages, an article (an ``article`` or
+    ``main`` element) that holds most of the text gives it.  Menus, headers,
+    footers, adverts, forms and comments that elements name as such never
+    count: their text may differ on every page.  White space within a block
+    becomes one blank, and blocks are joined by line breaks.  Null and empty
+    pages have an empty text; pages without a host have no template.
     """
     rows = packed(pages).withColumn("host", url_host(F.col("row").getField(url_col)))
     html = F.col("row").getField(html_col)
     templates = keep(host_templates(rows.select("host", html.alias("html")), **template), "templates")
     return (rows.join(templates, "host", "left")
-            .select("row", F.arrow_udf(_main_text, "string")(html, F.col("template")).alias("text")))
+            .select("row", F.arrow_udf(_main_text, "string")(html, F.col("template"), F.col("sections")).alias("text")))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -130,6 +130,19 @@ def main_texts(spark, pages):
     return {r["page_id"]: r["text"] for r in html_text.extract_main_text(rows).select("row.page_id", "text").collect()}
 
 
+def test_template_within_articles_and_sections(spark):
+    notice = "<article><p>{}</p><p>Read us every day</p></article>"
+    pages = [(i, f"http://a.com/{i}", notice.format(prose(i, 9))) for i in range(8)]
+    pages += [(20 + i, f"http://b.com/{i}", f"<div>{prose(i, 9)}</div><article>Teaser {i}</article><p>Our slogan</p>") for i in range(8)]
+    parts = ["Sports", "Music", "Money"]
+    pages += [(40 + i, f"http://c.com/{i}", f"<p>Daily</p><div>All {parts[i % 3]}</div><p>{prose(i, 9)}</p><div>More {parts[i % 3]}</div>")
+              for i in range(18)]
+    pages += [(60, "http://d.com/", f"<div>{prose(1, 30)}</div><article>Teaser</article>")]
+    want = {i: prose(i, 9) for i in range(8)} | {20 + i: f"{prose(i, 9)}\nTeaser {i}" for i in range(8)}
+    want |= {40 + i: prose(i, 9) for i in range(18)} | {60: prose(1, 30) + "\nTeaser"}
+    assert main_texts(spark, pages) == want
+
+
 def test_articles_within_named_layout_and_open_head(spark):
     article = f"<article><p>{prose(1, 20)}</p></article>"
     pages = [f"<div class='layout has-sidebar'><nav>Menu</nav>{article}</div>", f"<form><div>{prose(1, 20)}</div><p class=footer>End</p></form>",
