@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adverselens.llm.tables import packed, read_table
+from adverselens.llm.tables import keep, packed, read_table
 from adverselens.llm.words import ALPHANUMERIC, Words, sequence_codes, text_blocks
 
 _SHIFT_SLOTS = 1 << 20
@@ -143,9 +144,10 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     (sorted ids as strings) and ``contaminated``: at least one word is hit and
     the hit words make up ``min_share`` or more.
 
-    The benchmark is searched in blocks of about ``block_bytes`` of text, so
-    the tables that travel to the tasks have a bounded size; documents are
-    never shuffled.  Null and empty texts have no words.  Items without an id
+    The benchmark is searched in blocks of about ``block_bytes`` of text, one
+    after the other, so that the search tables of only one block exist at a
+    time.  The hits of all but the last are stored by the digest of the text;
+    a benchmark of one block needs no shuffle.  Null and empty texts have no words.  Items without an id
     or words are left out, repeated items count once, and an empty benchmark
     hits nothing.
     """
@@ -154,11 +156,23 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     blocks = int(size // block_bytes) + 1
     found = packed(docs)
     text = F.col("row").getField(text_col)
-    for block in range(blocks):
+
+    def search(block: int) -> DataFrame:
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        found = found.withColumn(f"found{block}", _finder([tuple(r) for r in part.collect()], window)(text))
-    spans, names = (F.concat(*[F.col(f"found{b}").getField(f) for b in range(blocks)]) for f in ("spans", "items"))
-    found = found.select("row", F.col("found0.n_words").alias("n_words"), F.arrow_udf(_covered, "bigint")(spans).alias("n_hit"),
+        find = _finder([tuple(r) for r in part.collect()], window).asNondeterministic()  # Else a filter would search again.
+        return found.select("row", find(text).alias("found"))
+
+    stored = [keep(search(block).where("size(found.items) > 0").select(F.sha2(text, 256).alias("digest"), "found.spans", "found.items")
+                   .dropDuplicates(["digest"]), "benchmark_hits") for block in range(blocks - 1)]
+    found = search(blocks - 1)
+    spans, names = F.col("found.spans"), F.col("found.items")
+    if stored:
+        hits = reduce(DataFrame.unionByName, stored).groupBy("digest").agg(
+            F.flatten(F.collect_list("spans")).alias("more_spans"), F.flatten(F.collect_list("items")).alias("more_items"))
+        found = found.join(hits, F.sha2(text, 256) == F.col("digest"), "left")
+        spans, names = (F.concat(c, F.coalesce(more, F.array().cast(kind))) for c, more, kind in
+                        ((spans, "more_spans", "array<bigint>"), (names, "more_items", "array<string>")))
+    found = found.select("row", F.col("found.n_words").alias("n_words"), F.arrow_udf(_covered, "bigint")(spans).alias("n_hit"),
                          F.array_sort(F.array_distinct(names)).alias("items"))
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= min_share * F.col("n_words")))
 

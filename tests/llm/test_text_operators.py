@@ -77,6 +77,14 @@ def test_contamination(spark, docs):
     assert not got[35]["contaminated"] and not got[1]["contaminated"] and got[36]["n_words"] == 0
 
 
+def test_benchmark_blocks_are_searched_one_at_a_time(spark, docs):
+    items = spark.createDataFrame([(i, prose(i, 20)) for i in range(1, 12)] + [(50, prose(5, 35))], "item_id int, text string")
+    whole, parts = (contamination.mark_contamination(docs, items, block_bytes=size) for size in (1 << 20, 500))
+    assert parts._jdf.queryExecution().analyzed().toString().count("find(") == 1
+    got, want = (sorted(map(str, x.collect())) for x in (parts, whole))
+    assert got == want and sum("contaminated=True" in x for x in got) > 10
+
+
 def test_repeated_passages(docs):
     texts = [(i, t.encode()) for i, t in rows_of(docs)]
     seen = Counter(t[k:k + 200] for _, t in texts for k in range(len(t) - 199))
