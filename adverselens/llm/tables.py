@@ -31,6 +31,27 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return kept
 
 
+def keep_in_buckets(df: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Write a table bucketed by ``keys``, so that later joins and groups on them read it without a shuffle."""
+    spark = df.sparkSession
+    run = uuid.uuid4().hex
+    path, table = f"{checkpoint_root(spark)}/{name}/{run}", f"{name}_{run}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).option("compression", "zstd").option("path", path)
+     .saveAsTable(table))
+    files, folder = _hadoop_folder(spark, path)
+    files.deleteOnExit(folder)
+    kept = spark.table(table)
+    kept.kept_at, kept.kept_as = path, table
+    return kept
+
+
+def discard_table(kept: DataFrame) -> None:
+    """Delete a table that :func:`keep_in_buckets` returned, once no later step reads it."""
+    kept.sparkSession.sql(f"DROP TABLE {kept.kept_as}")
+    discard(kept)
+
+
 def discard(kept: DataFrame) -> None:
     """Delete the files of a table that :func:`keep` returned, once no later step reads it."""
     files, folder = _hadoop_folder(kept.sparkSession, kept.kept_at)
