@@ -54,7 +54,7 @@ def partial_distances(k: int):
                 there = np.asarray(centroids.values).reshape(k, -1)
                 here = np.frombuffer(block.as_py(), "<i4").reshape(-1, there.shape[1])
                 squares = [np.einsum("ij,ij->i", x, x) for x in (here.astype(np.int64), there.astype(np.int64))]
-                distances = squares[0][:, None] + squares[1] - 2 * exact_product(here, there)
+                distances = squares[0][:, None] + squares[1] - 2 * exact_product(here, there).astype(np.int64)
                 small = distances.max(initial=0) < 1 << 32
                 yield _batch({"chunk": [chunk.as_py()], "ids": [ids.as_py()],
                               "distances": [(b"4" if small else b"8") + distances.astype("<u4" if small else "<i8").tobytes()]},

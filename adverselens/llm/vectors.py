@@ -29,7 +29,7 @@ def matrix(column: pa.Array) -> np.ndarray:
 
 
 def exact_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a @ b.T`` of integer matrices, by the fastest number type that holds every partial sum exactly."""
+    """``a @ b.T`` of integer matrices, in the fastest number type that holds every partial sum exactly."""
     peak = int(np.abs(a).max(initial=0)) * int(np.abs(b).max(initial=0)) * a.shape[1]
     kind = np.float32 if peak < 1 << 24 else np.float64 if peak < 1 << 53 else np.int64
-    return (a.astype(kind) @ b.astype(kind).T).astype(np.int64)
+    return a.astype(kind) @ b.astype(kind).T
