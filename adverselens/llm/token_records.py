@@ -37,36 +37,51 @@ INDEX = "doc_id bigint, part int, file string, position bigint, n_bytes bigint,
 RECORDS = "doc_id bigint, part int, first_token bigint, n_tokens bigint, ids binary"
 HEAD = struct.Struct("<qHH")
 # Distinct words whose ids a Python worker keeps; others are encoded each time.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 1_000_000
+# Stands between words that are encoded together.
+MARK = "\0"
+# Characters that a task encodes together, and bytes that it reads before it passes records on.
+PORTION = 2 << 20
 FLUSH_BYTES = 8 << 20
 
 
-class WordIds(dict):
-    """Token ids, as bytes, of texts without a blank, each encoded once."""
+class WordIds:
+    """Token ids, as bytes, of texts whose words are encoded once each."""
 
     def __init__(self, tokenizer, kind):
-        super().__init__()
-        self.tokenizer, self.kind = tokenizer, kind
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
-        if len(self) < KEPT_WORDS:
-            self[word] = ids
-        return ids
+        self.tokenizer, self.kind, self.known = tokenizer, kind, {}
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        here = {word: self.known.get(word) for word in set().union(*split)}
+        new = [word for word, ids in here.items() if ids is None]
+        found = dict(zip(new, self.encoded(new)))
+        here |= found
+        if len(self.known) < KEPT_WORDS:
+            self.known |= found
+        return [b"".join(map(here.__getitem__, words)) for words in split]
+
+    def encoded(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, encoded as one text with a mark between words."""
+        mark = np.array(self.tokenizer.encode(MARK, add_special_tokens=False).ids, self.kind)
+        ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(words)], add_special_tokens=False)[0].ids, self.kind)
+        ends = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else ()
+        if len(ends) != len(words) - 1:  # a word holds the mark
+            return [np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes() for word in words]
+        cuts, raw = (ends * ids.itemsize).tolist(), ids.tobytes()
+        return [raw[start:end] for start, end in zip([0] + [cut + ids.itemsize for cut in cuts], cuts + [len(raw)])]
 
 
 @lru_cache(maxsize=1)
 def encoder(specification: str, words_apart: bool):
-    """A function from text to the bytes of its token ids, and the bytes an id takes."""
+    """A function from texts to the bytes of their token ids, and the number type of an id."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(specification)
     kind = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-    words = WordIds(tokenizer, kind)
     if words_apart:
-        blanks = str.maketrans("\t\n\r", "   ")
-        return lambda text: b"".join(map(words.__getitem__, text.translate(blanks).split(" "))), kind
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, kind).tobytes(), kind
+        return WordIds(tokenizer, kind), kind
+    return lambda texts: [np.array(tokenizer.encode(text, add_special_tokens=False).ids, kind).tobytes() for text in texts], kind
 
 
 @lru_cache(maxsize=1 << 16)
@@ -121,21 +136,15 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, wor
         name = f"part-{part:06d}-{uuid.uuid4().hex}.tfrecord"
         store, root = fs.FileSystem.from_uri(folder)
         out = None
-        for batch in batches:
-            rows, records, waiting = [], [], 0
+        for ids_here, texts in _portions(batches):
             out = out or store.open_output_stream(f"{root}/records/{name}")
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                doc_id = doc_id.as_py()
-                ids = encode(text.as_py() or "") + end
-                record = framed(document(doc_id, ids, kind.itemsize))
-                n_tokens = len(ids) // kind.itemsize
+            rows, records = [], []
+            for doc_id, ids in zip(ids_here, encode(texts)):
+                record = framed(document(doc_id, ids + end, kind.itemsize))
+                n_tokens = len(ids) // kind.itemsize + 1
                 rows.append((doc_id, part, name, position, len(record), first, n_tokens))
                 position, first = position + len(record), first + n_tokens
                 records.append(record)
-                waiting += len(record)
-                if waiting > FLUSH_BYTES:
-                    out.write(b"".join(records))
-                    records, waiting = [], 0
             out.write(b"".join(records))
             yield _batch(rows, INDEX)
         if out:
@@ -150,6 +159,21 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, wor
     return index
 
 
+def _portions(batches):
+    """Ids and texts in lists of about ``PORTION`` characters, or of one longer text."""
+    doc_ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1)):
+            doc_ids.append(doc_id.as_py())
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size > PORTION:
+                yield doc_ids, texts
+                doc_ids, texts, size = [], [], 0
+    if texts:
+        yield doc_ids, texts
+
+
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
     fields = [pa.field(name, kinds[kind]) for name, kind in map(str.split, schema.split(", "))]
