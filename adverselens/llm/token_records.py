@@ -37,7 +37,7 @@ INDEX = "doc_id bigint, part int, file string, position bigint, n_bytes bigint,
 RECORDS = "doc_id bigint, part int, first_token bigint, n_tokens bigint, ids binary"
 HEAD = struct.Struct("<qHH")
 # Distinct words whose ids a Python worker keeps; others are encoded each time.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 600_000
 # Stands between words that are encoded together.
 MARK = "\0"
 # Characters that a task encodes together, and bytes that it reads before it passes records on.
