@@ -188,10 +188,15 @@ def flag_signals(stats: DataFrame, min_reports: int = 3, prr_threshold: float =
     statistic gives false.  Apply after margins and priors are computed
     over all pairs.
     """
-    a, b, c, d = (F.col(x).cast("double") for x in ("a", "b", "c", "d"))
-    prr_flag = F.coalesce(a * (c + d) > F.lit(prr_threshold) * c * (a + b), F.lit(False))
-    ror_flag = F.coalesce(F.col("ror_lower95") > ror_lower_threshold, F.lit(False))
-    eb05_flag = F.coalesce(F.col("eb05") > eb05_threshold, F.lit(False))
+    flags = flag_columns(prr_threshold, ror_lower_threshold, eb05_threshold)
     return (stats.where(F.col("a") >= min_reports)
-                 .withColumns({"n_reports": F.col("a").cast("bigint"), "prr_flag": prr_flag,
-                               "ror_flag": ror_flag, "eb05_flag": eb05_flag}))
+                 .withColumns({"n_reports": F.col("a").cast("bigint")} | flags))
+
+
+def flag_columns(prr_threshold: float = 2.0, ror_lower_threshold: float = 1.0,
+                 eb05_threshold: float = 2.0) -> dict[str, Column]:
+    """The three flags of a row with the cells ``a`` to ``d``, ``ror_lower95`` and ``eb05``."""
+    a, b, c, d = (F.col(x).cast("double") for x in ("a", "b", "c", "d"))
+    return {"prr_flag": F.coalesce(a * (c + d) > F.lit(prr_threshold) * c * (a + b), F.lit(False)),
+            "ror_flag": F.coalesce(F.col("ror_lower95") > ror_lower_threshold, F.lit(False)),
+            "eb05_flag": F.coalesce(F.col("eb05") > eb05_threshold, F.lit(False))}
