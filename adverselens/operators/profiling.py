@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .graph import range_parts
+
 
 def missing_rate(df: DataFrame) -> DataFrame:
     """Null count and share (percent, half-even to 2 places) per column, highest first.
@@ -56,17 +58,45 @@ def spelling_variants(drug: DataFrame, term: str, k: int = 20, column: str = "dr
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "drugname", "n")
 
 
-def describe_numeric(df: DataFrame, column: str) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max of a column.
+def quantiles(df: DataFrame, column: str, probs: list[float]) -> DataFrame:
+    """One row with the exact quantiles ``q0, q1, ...`` of a column, interpolated between closest ranks.
 
-    ``percentile`` is exact with linear interpolation between closest ranks.
+    Distinct values are counted and cut into sorted ranges.  The totals of
+    the ranges below and the counts inside a range give each value its
+    ranks, so no task holds more than a range.
     """
+    value = F.col(column).cast("double")
+    counts = df.where(value.isNotNull()).groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    parts = range_parts(counts, "value")
+    # One row per range, so windows over all of them are small.
+    sizes = parts.groupBy("_part").agg(F.sum("n").alias("size"))
+    below = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select("_part", F.coalesce(F.sum("size").over(below), F.lit(0)).alias("below"),
+                         F.sum("size").over(Window.partitionBy()).alias("total"))
+    inside = Window.partitionBy("_part").orderBy("value")
+    ranked = parts.withColumn("until", F.sum("n").over(inside)).join(sizes, "_part").withColumn("until", F.col("below") + F.col("until"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("until") - F.col("n") <= rank) & (rank < F.col("until")), F.col("value")))
+
+    places = [F.lit(p) * (F.col("total") - 1) for p in probs]
+    found = ranked.agg(*[at(f(p)).alias(f"{side}{i}") for i, p in enumerate(places) for side, f in (("low", F.floor), ("high", F.ceil))],
+                       F.max("total").alias("total"))
+    part = [p - F.floor(p) for p in places]
+    return found.select(*[(F.col(f"low{i}") * (1 - p) + F.col(f"high{i}") * p).alias(f"q{i}") for i, p in enumerate(part)])
+
+
+def describe_numeric(df: DataFrame, column: str) -> DataFrame:
+    """Count, mean, sample deviation, min, interpolated quartiles and max of a column."""
     c = F.col(column).cast("double")
-    return df.where(c.isNotNull()).agg(
+    whole = df.where(c.isNotNull()).agg(
         F.count(c).cast("bigint").alias("count"), F.avg(c).alias("mean"),
-        F.stddev_samp(c).alias("stddev"), F.min(c).alias("min"),
-        F.percentile(c, 0.25).alias("p25"), F.percentile(c, 0.5).alias("p50"),
-        F.percentile(c, 0.75).alias("p75"), F.max(c).alias("max"))
+        F.stddev_samp(c).alias("stddev"), F.min(c).alias("min"), F.max(c).alias("max"))
+    # Both sides are one row.
+    quartiles = quantiles(df, column, [0.25, 0.5, 0.75]).withColumn("_one", F.lit(1))
+    return (whole.withColumn("_one", F.lit(1)).join(quartiles, "_one")
+                 .select("count", "mean", "stddev", "min", F.col("q0").alias("p25"), F.col("q1").alias("p50"),
+                         F.col("q2").alias("p75"), "max"))
 
 
 def preview(df: DataFrame, column: str, k: int) -> DataFrame:
@@ -97,20 +127,19 @@ def table_shapes(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame
 def file_row_counts(spark: SparkSession, path: str) -> DataFrame:
     """Rows per stored file of a written table, with its partition folder.
 
-    Counts come from the hidden ``_metadata.file_path`` column; files with
-    no rows are listed from the table's file index and joined in with 0.
+    Counts come from the hidden ``_metadata.file_path`` column.  Files
+    without rows come from a listing of the paths, which reads no content
+    and stays on the executors.
     """
-    df = spark.read.parquet(path)
-
     def norm(c):
-        # The file index and the row metadata spell local paths differently
+        # The listing and the row metadata spell local paths differently
         # (file:/ and file:///); compare one spelling.
         return F.regexp_replace(c, r"^file:/+", "file:///")
 
-    counts = (df.select(norm(F.col("_metadata.file_path")).alias("file_path"))
+    counts = (spark.read.parquet(path).select(norm(F.col("_metadata.file_path")).alias("file_path"))
                 .groupBy("file_path").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")))
-    files = (spark.createDataFrame([(f,) for f in df.inputFiles()], "file_path string")
-                  .select(norm(F.col("file_path")).alias("file_path")))
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+                  .select(norm(F.col("path")).alias("file_path")))
     folder = F.regexp_extract(F.col("file_path"), r"/([^/=]+=[^/]*)/[^/]*$", 1)
     return (files.join(counts, "file_path", "left")
                  .select("file_path", F.when(folder != "", folder).alias("partition"),

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import signals as S
-from ..session import stage
-from ..sources.sinks import write_table
+from ..session import new_run_dir, stage
 from .ingest import (CURRENT_CASES_SQL, CURRENT_DRUG_ROWS_SQL, CURRENT_REACTION_ROWS_SQL,
                      ingest_demo, ingest_drug, ingest_reac)
 
@@ -79,8 +78,28 @@ def disproportionality_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_signal_table(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Store the signal table, one row per drug and event."""
-    write_table(signal_table(spark, data_dir), path)
+    """Store the signal table, one row per drug and event, laid out for look-ups.
+
+    Rows are sorted by lower-cased drug and event, ``drug_key`` and
+    ``event_key``, so that a drug's rows are together; a Bloom filter tells
+    which blocks can hold an event.
+    """
+    keys = {"drug_key": F.lower("drug_name"), "event_key": F.lower("event_name")}
+    (signal_table(spark, data_dir).withColumns(keys).repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .write.mode("overwrite").option("parquet.bloom.filter.enabled#drug_key", "true")
+     .option("parquet.bloom.filter.enabled#event_key", "true").parquet(path))
+
+
+def lookup_stored_signals(spark: SparkSession, path: str, drug: str | None = None, event: str | None = None) -> DataFrame:
+    """Signals of one drug, one event or both, ignoring case, from a table that :func:`write_signal_table` stored.
+
+    The names are compared with the stored keys, so the scan skips blocks without them.
+    """
+    stored = spark.read.parquet(path)
+    for key, name in (("drug_key", drug), ("event_key", event)):
+        if name is not None:
+            stored = stored.where(F.col(key) == F.lower(F.lit(name)))
+    return lookup_signals(stored)
 
 
 def lookup_signals(signals: DataFrame, drug: str | None = None, event: str | None = None) -> DataFrame:
@@ -109,9 +128,16 @@ def signals_by_year(spark: SparkSession, data_dir: str, min_reports: int = 3) ->
 
 
 def lookup_signals_job(spark: SparkSession, data_dir: str, drug: str | None = None,
-                       event: str | None = "nausea") -> DataFrame:
-    """Signals of one reaction (by default), one drug or both, ignoring case."""
-    return lookup_signals(signal_table(spark, data_dir), drug, event)
+                       event: str | None = "nausea", stored: str | None = None) -> DataFrame:
+    """Signals of one reaction (by default), one drug or both, ignoring case.
+
+    With ``stored``, the path of a signal table, nothing is computed;
+    otherwise the table is stored first.
+    """
+    if stored is None:
+        stored = f"{new_run_dir(spark, 'signals')}/signals.parquet"
+        write_signal_table(spark, data_dir, stored)
+    return lookup_stored_signals(spark, stored, drug, event)
 
 
 # Reference SQL (DuckDB) for the contingency and ratio jobs.
