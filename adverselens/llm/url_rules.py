@@ -25,8 +25,8 @@ def url_path(url: Column) -> Column:
 
 
 def host_key(host: Column) -> Column:
-    """Labels in reverse order, each closed by a blank: a host's subdomains are the keys it is a prefix of."""
-    return F.when(host == "", "").otherwise(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), " "), F.lit(" ")))
+    """Labels in reverse order, each closed by a slash, which no host holds: a host's subdomains are the keys it is a prefix of."""
+    return F.when(host == "", "").otherwise(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/")))
 
 
 def innermost_prefix(points: DataFrame, prefixes: DataFrame, scope: list[str], key: str, found: str) -> DataFrame:
