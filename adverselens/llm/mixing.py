@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,11 +22,15 @@ def token_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tup
     The budget flows down the tree.  The children of a node share what it gets
     by weight; a child without enough tokens gives what it lacks to its
     siblings, and only what the whole subtree lacks goes to the siblings of
-    its ancestors.  A leaf supplies its tokens at most ``max_epochs`` times.
+    its ancestors.  A leaf supplies its tokens at most ``max_epochs`` times, and
+    none below a path of weight 0.
     """
     spark = leaves.sparkSession
     total = F.lit(budget).cast("double") if budget is not None else F.sum("tokens").over(Window.partitionBy())
     nodes = leaves.withColumn("share", total.cast("double")).withColumn("most", F.col("tokens").cast("double") * max_epochs)
+    for path in (path for path, weight in weights.items() if not weight):
+        below = reduce(Column.__and__, [F.col(c).cast("string").eqNullSafe(F.lit(name)) for c, name in zip(levels, path)])
+        nodes = nodes.withColumn("most", F.when(below, 0.0).otherwise(F.col("most")))
     for depth in range(1, len(levels) + 1):
         parent, own = list(levels[:depth - 1]), list(levels[:depth])
         given = [(*path, float(w)) for path, w in weights.items() if len(path) == depth]
@@ -40,13 +45,13 @@ def token_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tup
         children = children.withColumn("weight", F.coalesce("weight", F.lit(default_weight)))
         # Children that run short come first.  What the others get for each unit of weight is the largest
         # quotient of the budget and the weight that are left at any child.
-        order = Window.partitionBy(*parent).orderBy(F.col("can") / F.col("weight"), *own)
+        order = Window.partitionBy(*parent).orderBy(F.try_divide("can", "weight").asc_nulls_last(), *own)
         before = order.rowsBetween(Window.unboundedPreceding, -1)
         after = order.rowsBetween(0, Window.unboundedFollowing)
-        rate = (F.col("share") - F.coalesce(F.sum("can").over(before), F.lit(0.0))) / F.sum("weight").over(after)
+        rate = F.try_divide(F.col("share") - F.coalesce(F.sum("can").over(before), F.lit(0.0)), F.sum("weight").over(after))
         children = (children.withColumn("rate", rate)
                     .withColumn("rate", F.max("rate").over(Window.partitionBy(*parent)))
-                    .select(*own, F.least("can", F.col("rate") * F.col("weight")).alias("share")))
+                    .select(*own, F.least("can", F.coalesce("rate", F.lit(0.0)) * F.col("weight")).alias("share")))
         nodes = _join_same(nodes.drop("share"), children, own)
     return nodes.select(*levels, "tokens", "documents", F.floor(F.col("share") + 1e-6).cast("long").alias("budget"))
 
@@ -61,8 +66,8 @@ def _join_same(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def _tokens(text: Column) -> Column:
-    """Words between blanks; null and blank texts have none."""
-    text = F.trim(F.coalesce(text, F.lit("")))
+    """Words between white space; null and blank texts have none."""
+    text = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\v\f\r"))
     return F.when(text == "", 0).otherwise(F.size(F.split(text, r"\s+"))).cast("long")
 
 

@@ -105,6 +105,16 @@ def test_mixing_meets_weights_and_budget(docs):
     assert got[None] == 140 and abs(got["s0"] - 230) <= 2 and abs(got["s1"] - 115) <= 2 and abs(got["s2"] - 115) <= 2
 
 
+def test_mixing_leaves_out_weight_zero_and_counts_words(spark):
+    texts = [("a", "x", "one two three"), ("a", "y", "\n\t"), ("a", "y", "\na b\t"), ("b", "x", "four five"), (None, "x", "six")]
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id int, lang string, source string, text string")
+    got = {r["doc_id"]: (r["n_tokens"], r["repeats"]) for r in
+           mixing.mix_sources(rows, weights={("a", "x"): 0, ("b",): 0.0}, budget=12).select("row.doc_id", "n_tokens", "repeats").collect()}
+    assert got == {0: (3, 0), 1: (0, 4), 2: (2, 4), 3: (2, 0), 4: (1, 4)}
+    nothing = mixing.mix_sources(rows, weights={("a",): 0, ("b",): 0, ("c",): 0}, budget=12).where("row.lang is not null")
+    assert nothing.where("repeats > 0 or tail_tokens > 0").isEmpty()
+
+
 def test_fingerprints(docs):
     got = {r["id"]: r for r in fingerprints.edited_fingerprints(docs).collect()}
     assert got[5]["samples"] == got[30]["samples"] and got[36]["samples"] is None
@@ -114,13 +124,13 @@ def test_fingerprints(docs):
 
 def test_url_rules(spark):
     urls = [None, "no scheme", "http://Example.COM/en/x?q#f", "http://a.www.example.com/en/", "http://x.net/es", "http://x.net/es/1",
-            "http://notexample.com/en/", "http://com/", "https://example.org"]
+            "http://notexample.com/en/", "http://com/", "https://example.org", "http://a.com b/"]
     pages = spark.createDataFrame([(u, 1) for u in urls], "url string, rule int")
     rules = spark.createDataFrame(url_rules.PAGE_RULES, "host string, path string, verdict string")
     got = {r["url"]: (r["rule"], r["verdict"]) for r in url_rules.judge_urls(pages, rules).select("row.url", "rule", "verdict").collect()}
     assert [got[u] for u in urls] == [
         (None, "allow"), (None, "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), (None, "allow"),
-        ("net/es/", "block"), ("com/", "allow"), ("com/", "allow"), (None, "allow")]
+        ("net/es/", "block"), ("com/", "allow"), ("com/", "allow"), (None, "allow"), (None, "allow")]
 
 
 def test_main_text_with_and_without_an_article(spark):
