@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from adverselens.session import checkpoint_root
 
+BATCH_BYTES = 8 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a data folder."""
@@ -46,6 +49,27 @@ def keep_in_buckets(df: DataFrame, name: str, *keys: str) -> DataFrame:
     return kept
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Pass texts to Python in batches of at most 8 MB, for this session's later queries.
+
+    Executors and their Python workers hold several copies of a batch at a
+    time; a lower limit that the session has already stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(name).removesuffix("b")) > BATCH_BYTES:
+        spark.conf.set(name, f"{BATCH_BYTES}b")
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of plans whose results are stored.
+
+    Spark deletes them when the driver's JVM collects the finished plans,
+    which on a driver with little to do can be long after.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def discard_table(kept: DataFrame) -> None:
     """Delete a table that :func:`keep_in_buckets` returned, once no later step reads it."""
     kept.sparkSession.sql(f"DROP TABLE {kept.kept_as}")
