@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adverselens.llm import contamination, line_dedup, mixing, near_duplicates, toxicity
-from adverselens.llm.tables import keep, read_table
+from adverselens.llm.tables import keep, limit_batches, read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity classifier rejects."""
+    limit_batches(spark)
     return toxicity.drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many documents share, but for one copy."""
+    limit_batches(spark)
     return line_dedup.without_repeated_lines(docs)
 
 
@@ -30,9 +32,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mixture uses, with how often and how far it uses them."""
+    """The documents that the mixture uses, with how often and how far it uses them.
+
+    The mixture's ``n_tokens``, ``repeats`` and ``tail_tokens`` take the place of columns of these names.
+    """
     used = mixing.mix_sources(docs, weights=mixing.LANGUAGE_WEIGHTS).where("repeats > 0 or tail_tokens > 0")
-    return used.select("row.*", *[F.col(c) for c in ("n_tokens", "repeats", "tail_tokens") if c not in docs.columns])
+    own = ("n_tokens", "repeats", "tail_tokens")
+    return used.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c not in own], *own)
 
 
 STAGES = [("toxicity", without_toxic), ("repeated lines", without_repeated_lines),
