@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adverselens.llm.tables import discard, free_shuffles, keep, limit_batches, quoted, read_table
+from adverselens.llm.tables import discard, keep, limit_batches, quoted, read_table
 from adverselens.llm.words import mix, text_blocks
 
 #: Length of the strings by which windows first meet.
@@ -169,7 +169,6 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     anchors = keep(_repeated(runs, ["anchor"]), "repeated_anchors")
     every, runs = runs, keep(runs.join(anchors, "anchor", "left_semi"), "repeated_runs")
     discard(every)
-    free_shuffles(docs.sparkSession)
     pieces = (_open(runs, *key, ["id", "version", "start", "windows", "distance"])
               .groupBy("id", "version").agg(F.collect_list(F.struct(*key, "start", "windows", "distance")).alias("runs")))
     cut = F.arrow_udf(_cut, "array<binary>")
@@ -177,13 +176,11 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     pieces = keep(_join_documents(texts, pieces, "inner").withColumn("text", _restored("frame"))
                   .select(F.explode(F.arrays_zip("runs", cut("text", "runs", F.lit(length)).alias("bytes"))).alias("p"))
                   .select("p.runs.*", "p.bytes").dropDuplicates(key), "window_pieces")
-    free_shuffles(docs.sparkSession)
     steps = keep(pieces.select(*key, F.explode(_steps(length)("bytes", "windows", "distance")).alias("step"))
                  .select(*key, "step.*"), "window_steps")
     alone = (_open(steps, "core", "hull", [*key, "first", "count"]).join(pieces.select(*key, "bytes"), key)
              .select("core", "hull", "first", F.posexplode(_windows(length)("bytes", "first", "count")).alias("at", "window")))
     alone = keep(alone, "windows")
-    free_shuffles(docs.sparkSession)
     alone = (alone.join(_repeated(alone, ["window"]), "window", "left_semi").groupBy("core", "hull").agg(F.collect_list("at").alias("at")))
     whole_steps = _repeated(steps, ["core", "hull"]).withColumn("all", F.lit(True))
     found = (steps.join(whole_steps, ["core", "hull"], "left").join(alone, ["core", "hull"], "left")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,16 +59,6 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(name, f"{BATCH_BYTES}b")
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let executors delete the shuffle files of plans whose results are stored.
-
-    Spark deletes them when the driver's JVM collects the finished plans,
-    which on a driver with little to do can be long after.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def discard_table(kept: DataFrame) -> None:
     """Delete a table that :func:`keep_in_buckets` returned, once no later step reads it."""
     kept.sparkSession.sql(f"DROP TABLE {kept.kept_as}")
