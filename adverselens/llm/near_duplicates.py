@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import cached_property
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adverselens.llm.components import connected_components
@@ -16,10 +17,8 @@ from adverselens.llm.words import NON_SPACE, Words, mix, sequence_codes, text_bl
 
 #: Bits of a signature that name its size band, and one that marks the first partitioning of the band.
 _BAND_BITS, _FIRST = 6, 1 << 6
-#: A signature that more sets share is joined only for sets that need it.
+#: A signature that more sets share gives no pairs by itself.
 _COMMON = 16
-#: Of large sets, the slice of the feature domain that holds about _SAMPLE features is cut into _PARTS parts.
-_SAMPLE, _PARTS, _ENOUGH = 120, 80, 44
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -27,20 +26,20 @@ class Band:
     """Sets of similar size, and how the feature domain is partitioned for them.
 
     Two sets that are similar enough and of which the smaller lies in the band
-    differ in at most ``differing`` features, so at least one of more than
-    ``differing`` parts is the same in both.
+    differ in at most ``differing`` features, so of the parts that one of them
+    fills, all but ``differing`` are the same in both.  Signatures are subsets of
+    one part: larger subsets would need several times as many for the same guarantee.
     """
 
     def __init__(self, number: int, largest: int, similarity: Fraction):
         self.number, self.largest = number, largest
         self.differing = int(largest * (1 - similarity) / similarity)
-        self.whole = largest <= _SAMPLE
-        self.parts = 2 * self.differing + 2 if self.whole else _PARTS
-        #: So many parts with features guarantee a common one (in large sets: but for one pair in 10 billion).
-        self.enough = self.differing + 1 if self.whole else _ENOUGH
-        share = 1 if self.whole else _SAMPLE / largest
-        self.bounds = np.array([int(share * 2**64 * i / self.parts) for i in range(1, self.parts)]
-                               + [min(2**64 - 1, int(share * 2**64))], np.uint64)
+        self.parts = 2 * self.differing + 2
+
+    @cached_property
+    def bounds(self) -> np.ndarray:
+        """The last feature of each part."""
+        return np.array([2**64 * i // self.parts - 1 for i in range(1, self.parts + 1)], np.uint64)
 
     def signatures(self, features: np.ndarray) -> list[np.ndarray]:
         """One signature for each part with features.
@@ -62,7 +61,7 @@ class Band:
             parts = mix(sums[ends[filled]] - sums[begins[filled]] + mix(filled.astype(np.uint64) + np.uint64(1000 * attempt)))
             tag = self.number | (0 if attempt else _FIRST)
             found.append(parts << np.uint64(_BAND_BITS + 1) | np.uint64(tag))
-            if len(filled) >= self.enough or not self.whole:
+            if len(filled) > self.differing:
                 return found
 
 
@@ -122,15 +121,78 @@ def _linked(size: int, similarity: Fraction):
     return F.arrow_udf(linked, "boolean")
 
 
-def _pairs(members: DataFrame, bands: list[Band]) -> DataFrame:
-    """Pairs of nodes that share enough signatures to be similar."""
-    left, right = (members.select("signature", F.col("node").alias(n), F.col("component").alias(f"{n}_component"))
-                   for n in "ab")
-    whole = sum(1 for band in bands if band.whole)
-    # A similar pair of small sets shares one signature at least, one of large sets shares more than one.
-    weight = F.when(_band("signature") < whole, 2).otherwise(1)
-    return (left.join(right, "signature").where("a < b and (a_component is null or a_component != b_component)")
-            .groupBy("a", "b").agg(F.sum(weight).alias("weight")).where("weight >= 2").select("a", "b"))
+def _rare_pairs(members: DataFrame, hot: DataFrame, differing: Column) -> DataFrame:
+    """Pairs of nodes that share as many rare signatures as similar ones must."""
+    rare = members.where(F.col("nodes") <= _COMMON)
+    left, right = (rare.select("signature", F.col("node").alias(n), F.col("emitted").alias(f"{n}_emitted")) for n in "ab")
+    first = F.col("signature").bitwiseAND(_FIRST) != 0
+    pairs = (left.join(right, "signature").where("a < b").withColumn("band", _band("signature"))
+             .groupBy("a", "b", "band").agg(F.count_if(first).alias("common"), F.count_if(~first).alias("later"),
+                                            F.min("a_emitted").alias("a_emitted"), F.min("b_emitted").alias("b_emitted"))
+             .where((F.col("later") > 0) | (F.col("common") > 0)))
+    for n in "ab":
+        pairs = pairs.join(hot.select(F.col("node").alias(n), "band", F.col("hot").alias(f"{n}_hot")), [n, "band"], "left")
+    least = F.greatest(*[F.col(f"{n}_emitted") - F.coalesce(f"{n}_hot", F.lit(0)) for n in "ab"]) - differing
+    return pairs.where((F.col("later") > 0) | (F.col("common") >= least)).select("a", "b").distinct()
+
+
+def _differences(size: int, similarity: Fraction):
+    """Compares texts with a pivot: are they linked, and if not, in what must a similar text differ from the pivot too?
+
+    Let two sets differ from the pivot in ``a`` and ``b`` features.  They differ
+    from each other in ``a + b`` less twice the differences they share.  If the
+    first is not linked to the pivot, they can only be similar when they share
+    at least so many differences that one is among the first of each, in any
+    order.  Features the pivot lacks come first, as fewer texts share those.
+    ``sought`` has these first differences for a text without a link to the
+    pivot, ``offered`` those for any partner of such a text.
+    """
+    low, high = similarity.numerator, similarity.denominator
+
+    def compare(texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        linked, sought, offered = [], [], []
+        for own, pivot in zip(shingle_sets(texts, size), shingle_sets(pivots, size), strict=True):
+            added = np.setdiff1d(own, pivot, assume_unique=True)
+            removed = np.setdiff1d(pivot, own, assume_unique=True)
+            common, apart = len(own) - len(added), len(added) + len(removed)
+            codes = mix(np.concatenate((added, removed)) + mix(pivot).sum(dtype=np.uint64)).view(np.int64)
+            linked.append(common * high >= (common + apart) * low)
+            shared = max(1, apart - len(own) * (high - low) // low)
+            sought.append(codes[:0] if linked[-1] else codes[:apart - shared + 1])
+            shared = (apart * (high + low) + (len(pivot) - len(own)) * (high - low)) // (2 * (high + low)) + 1
+            offered.append(codes[:max(0, apart - shared + 1)])
+        return pa.StructArray.from_arrays([pa.array(linked, pa.bool_()), _lists(sought), _lists(offered)],
+                                          ["linked", "sought", "offered"])
+    return F.arrow_udf(compare, "struct<linked: boolean, sought: array<bigint>, offered: array<bigint>>")
+
+
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows) if rows else [], pa.int64()))
+
+
+def _pivot_links(members: DataFrame, needy: DataFrame, docs: DataFrame, size: int, similarity: Fraction) -> DataFrame:
+    """Links ``a, b`` that connect all similar nodes among those that share common signatures.
+
+    Each node is compared with one pivot per signature, the node that has the
+    most in common with others.  Similar nodes that are both linked to the pivot
+    need no link of their own; the others meet in a difference from the pivot.
+    """
+    rest = (members.where(F.col("nodes") > _COMMON).withColumn("band", _band("signature"))
+            .join(needy.select("node", "band", "weight"), ["node", "band"]).select("signature", "node", "weight"))
+    pivots = rest.groupBy("signature").agg(F.max(F.struct("weight", "node")).getField("node").alias("pivot"))
+    pairs = keep(rest.join(pivots, "signature").where("node != pivot").select("node", "pivot").distinct(), "pivots")
+    texts, pivot_texts = (docs.join(pairs.select(F.col(n).alias("id")).distinct(), "id", "left_semi")
+                          .select(F.col("id").alias(n), F.col("text").alias(f"{n}_text")) for n in ("node", "pivot"))
+    compared = keep(pairs.join(texts, "node").join(pivot_texts, "pivot")
+                    .select("node", "pivot", _differences(size, similarity)("node_text", "pivot_text").alias("found"))
+                    .select("node", "pivot", "found.*"), "differences")
+    seeking = compared.select(F.col("node").alias("a"), F.explode("sought").alias("difference"))
+    offering = compared.select(F.col("node").alias("b"), F.explode("offered").alias("difference"))
+    met = (seeking.join(offering, "difference").where("a != b")
+           .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return (compared.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+            .unionByName(similar_pairs(met, docs, size, similarity)))
 
 
 def _band(signature: str):
@@ -156,10 +218,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     at least ``similarity``; the component is the smallest id that links
     reach.  Texts with equal sets are handled as one node.
 
-    Signatures that few nodes share give all their pairs.  A signature that
-    many nodes share first links them to the smallest node only.  That leaves
-    out no link: a node with enough rarer signatures meets every similar one
-    there, and the others are then compared across the components found so far.
+    Signatures that few nodes share give their pairs.  A node with more such
+    signatures than similar sets can differ in meets every similar node there.
+    The others are compared with pivots, see :func:`_pivot_links`.
 
     Null and empty texts have no shingles and stand alone.  Rows without an id
     are left out.  Rows that share an id count as one node with the links of
@@ -172,30 +233,19 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     nodes = (signed.where("n > 0").groupBy("a", "b")
              .agg(F.min("id").alias("node"), F.first(F.struct("band", "below", "own", "signatures")).alias("set"))
              .select("node", "set.band", "set.below", "set.own", F.explode("set.signatures").alias("signature")))
-    shared = nodes.groupBy("signature").agg(F.count(F.lit(1)).alias("nodes"), F.min("node").alias("first")).where("nodes > 1")
+    shared = nodes.groupBy("signature").agg(F.count(F.lit(1)).alias("nodes")).where("nodes > 1")
     members = keep(nodes.select("signature", "node", F.when(_band("signature") == F.col("band"), F.col("own"))
                                 .otherwise(F.col("below")).cast("int").alias("emitted"))
-                   .join(shared, "signature").withColumn("component", F.lit(None).cast(signed.schema["id"].dataType)),
-                   "shared_signatures")
-    common = members.where(F.col("nodes") > _COMMON)
-    star = (common.where("node != first").groupBy(F.col("first").alias("a"), F.col("node").alias("b"))
-            .count().where("count >= 8").select("a", "b"))
-    pairs = _pairs(members.where(F.col("nodes") <= _COMMON), bands).unionByName(star).distinct()
-    links = keep(similar_pairs(pairs, texts, shingle_words, similarity), "near_links")
+                   .join(shared, "signature"), "shared_signatures")
+    differing = F.array(*[F.lit(band.differing) for band in bands])[F.col("band")]
+    hot = keep(members.where(F.col("nodes") > _COMMON).groupBy("node", _band("signature").alias("band"))
+               .agg(F.count_if(F.col("signature").bitwiseAND(_FIRST) != 0).alias("hot"),
+                    F.min("emitted").alias("emitted"), F.sum("nodes").alias("weight")), "common_signatures")
+    needy = hot.where(F.col("emitted") - F.col("hot") <= differing)
+    links = (similar_pairs(_rare_pairs(members, hot, differing), texts, shingle_words, similarity)
+             .unionByName(_pivot_links(members, needy, texts, shingle_words, similarity)))
     components = connected_components(links)
 
-    enough = F.array(*[F.lit(band.enough) for band in bands])
-    needy = (common.withColumn("band", _band("signature")).groupBy("node", "band")
-             .agg((F.max("emitted") - F.count_if(F.col("signature").bitwiseAND(_FIRST) != 0)).alias("rare"))
-             .where(F.col("rare") < enough[F.col("band")]))
-    rest = (common.drop("component").withColumn("band", _band("signature")).join(needy, ["node", "band"])
-            .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    mixed = rest.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    more = keep(_pairs(rest.join(mixed, "signature", "left_semi"), bands), "more_pairs")
-    if not more.isEmpty():
-        links = links.unionByName(similar_pairs(more, texts, shingle_words, similarity))
-        components = connected_components(links)
-
     same = signed.where("n > 0").groupBy("a", "b").agg(F.min("id").alias("node"))
     return (signed.select("id", "n", "a", "b").join(same, ["a", "b"], "left").join(components, "node", "left")
             .groupBy("id").agg(F.max("n").alias("n_shingles"), F.min(F.coalesce("component", "node", "id")).alias("component")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -68,6 +69,34 @@ def test_near_duplicates(docs):
     assert {r["doc_id"] for r in kept.collect()} == {None, *lowest.values()}
 
 
+def test_near_duplicates_in_a_large_group(spark):
+    """Made-up copies of texts of all sizes, changed so much that their similarities lie on both sides of 0.75."""
+    rng = random.Random(5)
+    texts = []
+    for size, copies in ((8, 40), (60, 60), (170, 120), (900, 40)):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        notice = base[:size // 3]
+        texts.append(" ".join(base))
+        for _ in range(copies):
+            share = rng.choice((0.005, 0.02, 0.03, 0.05, 0.08))
+            texts.append(" ".join(rng.choice(WORDS) if rng.random() < share else w for w in base))
+        texts += [" ".join(notice + [f"w{rng.randrange(10**6)}" for _ in range(size - len(notice))]) for _ in range(20)]
+    rng.shuffle(texts)
+    sets = []
+    for text in texts:
+        words = text.split()
+        sets.append({tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))})
+    lowest = list(range(len(texts)))
+    links = [(a, b) for a in range(len(texts)) for b in range(a)
+             if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    while any(lowest[a] != lowest[b] for a, b in links):
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["id"]: (r["n_shingles"], r["component"]) for r in near_duplicates.near_duplicate_groups(rows).collect()}
+    assert got == {i: (len(s), lowest[i]) for i, s in enumerate(sets)}
+
+
 def test_contamination(spark, docs):
     bench = spark.createDataFrame([(1, prose(99, 40)), (2, "one two"), (3, None), (4, "..."), (2, "one two")], "item_id int, text string")
     got = {r["doc_id"]: r for r in contamination.mark_contamination(docs, bench, block_bytes=100)
