@@ -19,6 +19,9 @@ from adverselens.llm.words import NON_SPACE, Words, mix, sequence_codes, text_bl
 _BAND_BITS, _FIRST = 6, 1 << 6
 #: A signature that more sets share gives no pairs by itself.
 _COMMON = 16
+#: Of large sets, the slice of the feature domain that holds about _SAMPLE features is cut into _PARTS parts.
+#: Of these, over _LIKELY differ in one similar pair of 70,000 at the limit, over _MOST in one of a billion.
+_SAMPLE, _PARTS, _LIKELY, _MOST = 120, 80, 50, 58
 _SEED = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -31,15 +34,18 @@ class Band:
     one part: larger subsets would need several times as many for the same guarantee.
     """
 
-    def __init__(self, number: int, largest: int, similarity: Fraction):
+    def __init__(self, number: int, largest: int, similarity: Fraction, sample: bool):
         self.number, self.largest = number, largest
-        self.differing = int(largest * (1 - similarity) / similarity)
-        self.parts = 2 * self.differing + 2
+        self.whole = not sample or largest <= _SAMPLE
+        self.differing = self.most = int(largest * (1 - similarity) / similarity)
+        self.parts, self.slice = 2 * self.differing + 2, 2**64
+        if not self.whole:
+            self.differing, self.most, self.parts, self.slice = _LIKELY, _MOST, _PARTS, 2**64 * _SAMPLE // largest
 
     @cached_property
     def bounds(self) -> np.ndarray:
         """The last feature of each part."""
-        return np.array([2**64 * i // self.parts - 1 for i in range(1, self.parts + 1)], np.uint64)
+        return np.array([self.slice * i // self.parts - 1 for i in range(1, self.parts + 1)], np.uint64)
 
     def signatures(self, features: np.ndarray) -> list[np.ndarray]:
         """One signature for each part with features.
@@ -61,16 +67,16 @@ class Band:
             parts = mix(sums[ends[filled]] - sums[begins[filled]] + mix(filled.astype(np.uint64) + np.uint64(1000 * attempt)))
             tag = self.number | (0 if attempt else _FIRST)
             found.append(parts << np.uint64(_BAND_BITS + 1) | np.uint64(tag))
-            if len(filled) > self.differing:
+            if len(filled) > self.differing or not self.whole:
                 return found
 
 
-def size_bands(similarity: Fraction) -> list[Band]:
+def size_bands(similarity: Fraction, sample: bool = True) -> list[Band]:
     """Bands up to 100 million features; similar sets lie in the same band or in adjacent ones."""
     bands, largest = [], 0
     while largest < 10**8 and len(bands) < 1 << _BAND_BITS:
         largest = int((largest + 1) / similarity)
-        bands.append(Band(len(bands), largest, similarity))
+        bands.append(Band(len(bands), largest, similarity, sample))
     return bands
 
 
@@ -121,7 +127,7 @@ def _linked(size: int, similarity: Fraction):
     return F.arrow_udf(linked, "boolean")
 
 
-def _rare_pairs(members: DataFrame, hot: DataFrame, differing: Column) -> DataFrame:
+def _rare_pairs(members: DataFrame, hot: DataFrame, most: Column) -> DataFrame:
     """Pairs of nodes that share as many rare signatures as similar ones must."""
     rare = members.where(F.col("nodes") <= _COMMON)
     left, right = (rare.select("signature", F.col("node").alias(n), F.col("emitted").alias(f"{n}_emitted")) for n in "ab")
@@ -132,7 +138,7 @@ def _rare_pairs(members: DataFrame, hot: DataFrame, differing: Column) -> DataFr
              .where((F.col("later") > 0) | (F.col("common") > 0)))
     for n in "ab":
         pairs = pairs.join(hot.select(F.col("node").alias(n), "band", F.col("hot").alias(f"{n}_hot")), [n, "band"], "left")
-    least = F.greatest(*[F.col(f"{n}_emitted") - F.coalesce(f"{n}_hot", F.lit(0)) for n in "ab"]) - differing
+    least = F.greatest(*[F.col(f"{n}_emitted") - F.coalesce(f"{n}_hot", F.lit(0)) for n in "ab"]) - most
     return pairs.where((F.col("later") > 0) | (F.col("common") >= least)).select("a", "b").distinct()
 
 
@@ -210,7 +216,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, similarity: Frac
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          shingle_words: int = 5, similarity: float = 0.75) -> DataFrame:
+                          shingle_words: int = 5, similarity: float = 0.75, sample: bool = True) -> DataFrame:
     """``id, n_shingles, component`` of each document with an id.
 
     Words are runs without ASCII white space, A-Z in lower case.  Two texts
@@ -222,12 +228,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     signatures than similar sets can differ in meets every similar node there.
     The others are compared with pivots, see :func:`_pivot_links`.
 
+    Sets of over 120 shingles are signed by a sample of their features, which
+    can miss a link close to the limit with a very small probability.  Without
+    ``sample`` no link can be missed, for about one stored number per shingle.
+
     Null and empty texts have no shingles and stand alone.  Rows without an id
     are left out.  Rows that share an id count as one node with the links of
     all their texts.
     """
     similarity = Fraction(similarity).limit_denominator(10**6)
-    bands = size_bands(similarity)
+    bands = size_bands(similarity, sample)
     texts = docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text")).where("id is not null")
     signed = keep(texts.select("id", _signer(shingle_words, bands)("text").alias("set")).select("id", "set.*"), "signatures")
     nodes = (signed.where("n > 0").groupBy("a", "b")
@@ -237,12 +247,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = keep(nodes.select("signature", "node", F.when(_band("signature") == F.col("band"), F.col("own"))
                                 .otherwise(F.col("below")).cast("int").alias("emitted"))
                    .join(shared, "signature"), "shared_signatures")
-    differing = F.array(*[F.lit(band.differing) for band in bands])[F.col("band")]
+    differing, most = (F.array(*[F.lit(getattr(band, n)) for band in bands])[F.col("band")] for n in ("differing", "most"))
     hot = keep(members.where(F.col("nodes") > _COMMON).groupBy("node", _band("signature").alias("band"))
                .agg(F.count_if(F.col("signature").bitwiseAND(_FIRST) != 0).alias("hot"),
                     F.min("emitted").alias("emitted"), F.sum("nodes").alias("weight")), "common_signatures")
     needy = hot.where(F.col("emitted") - F.col("hot") <= differing)
-    links = (similar_pairs(_rare_pairs(members, hot, differing), texts, shingle_words, similarity)
+    links = (similar_pairs(_rare_pairs(members, hot, most), texts, shingle_words, similarity)
              .unionByName(_pivot_links(members, needy, texts, shingle_words, similarity)))
     components = connected_components(links)
 

@@ -93,8 +93,9 @@ def test_near_duplicates_in_a_large_group(spark):
         for a, b in links:
             lowest[a] = lowest[b] = min(lowest[a], lowest[b])
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    got = {r["id"]: (r["n_shingles"], r["component"]) for r in near_duplicates.near_duplicate_groups(rows).collect()}
-    assert got == {i: (len(s), lowest[i]) for i, s in enumerate(sets)}
+    for sample in (True, False):
+        groups = near_duplicates.near_duplicate_groups(rows, sample=sample).collect()
+        assert {r["id"]: (r["n_shingles"], r["component"]) for r in groups} == {i: (len(s), lowest[i]) for i, s in enumerate(sets)}
 
 
 def test_contamination(spark, docs):
