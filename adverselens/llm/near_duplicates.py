@@ -152,11 +152,12 @@ def _differences(size: int, similarity: Fraction):
     order.  Features the pivot lacks come first, as fewer texts share those.
     ``sought`` has these first differences for a text without a link to the
     pivot, ``offered`` those for any partner of such a text.
+    A partner that shares none of the ``added`` features has at most ``most``.
     """
     low, high = similarity.numerator, similarity.denominator
 
     def compare(texts: pa.Array, pivots: pa.Array) -> pa.Array:
-        linked, sought, offered = [], [], []
+        linked, sought, offered, numbers = [], [], [], []
         for own, pivot in zip(shingle_sets(texts, size), shingle_sets(pivots, size), strict=True):
             added = np.setdiff1d(own, pivot, assume_unique=True)
             removed = np.setdiff1d(pivot, own, assume_unique=True)
@@ -167,9 +168,12 @@ def _differences(size: int, similarity: Fraction):
             sought.append(codes[:0] if linked[-1] else codes[:apart - shared + 1])
             shared = (apart * (high + low) + (len(pivot) - len(own)) * (high - low)) // (2 * (high + low)) + 1
             offered.append(codes[:max(0, apart - shared + 1)])
-        return pa.StructArray.from_arrays([pa.array(linked, pa.bool_()), _lists(sought), _lists(offered)],
-                                          ["linked", "sought", "offered"])
-    return F.arrow_udf(compare, "struct<linked: boolean, sought: array<bigint>, offered: array<bigint>>")
+            numbers.append((len(own), len(added), common * (high + low) // low - len(own)))
+        columns = [pa.array([row[i] for row in numbers], pa.int64()) for i in range(3)]
+        return pa.StructArray.from_arrays([pa.array(linked, pa.bool_()), _lists(sought), _lists(offered), *columns],
+                                          ["linked", "sought", "offered", "size", "added", "most"])
+    return F.arrow_udf(compare, "struct<linked: boolean, sought: array<bigint>, offered: array<bigint>, "
+                                "size: bigint, added: bigint, most: bigint>")
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -193,9 +197,9 @@ def _pivot_links(members: DataFrame, needy: DataFrame, docs: DataFrame, size: in
     compared = keep(pairs.join(texts, "node").join(pivot_texts, "pivot")
                     .select("node", "pivot", _differences(size, similarity)("node_text", "pivot_text").alias("found"))
                     .select("node", "pivot", "found.*"), "differences")
-    seeking = compared.select(F.col("node").alias("a"), F.explode("sought").alias("difference"))
-    offering = compared.select(F.col("node").alias("b"), F.explode("offered").alias("difference"))
-    met = (seeking.join(offering, "difference").where("a != b")
+    seeking = compared.select(F.col("node").alias("a"), "added", "most", F.posexplode("sought").alias("position", "difference"))
+    offering = compared.select(F.col("node").alias("b"), "size", F.explode("offered").alias("difference"))
+    met = (seeking.join(offering, "difference").where("a != b and (position < added or size <= most)")
            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     return (compared.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
             .unionByName(similar_pairs(met, docs, size, similarity)))
