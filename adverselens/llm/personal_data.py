@@ -14,10 +14,11 @@ from adverselens.llm.tables import keep, read_table
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 #: Strict formats in the order in which kinds are listed.  A match starts where a run of its characters does.
+#: Repeated groups are possessive, as others take a stack frame per repetition and overflow on long runs.
 FORMATS = {
-    "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
+    "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(FORMATS)

@@ -210,6 +210,13 @@ def test_personal_data(spark):
     assert got == {1: [(k, m, m) for k, m in enumerate(want)], 2: [], 3: []}
 
 
+def test_long_runs_of_digits_and_domains(spark):
+    # Made up for the test.
+    rows = [(1, "1 " * 20_000 + "me@ab.example.com"), (2, "a@b" + ".c" * 20_000), (3, "+1" + " 2" * 20_000), (4, "1." * 20_000)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert {r["id"]: [s["match"] for s in r["base"]] for r in found.collect()} == {1: ["me@ab.example.com"], 2: [rows[1][1]], 3: [], 4: ["1.1.1.1"] * 5000}
+
+
 def test_loosely_written_personal_data(spark):
     # Invented addresses and numbers.
     strict = [(i, f"{prose(i, 6)} +1 ({200 + i}) 555-01{i:02} {prose(i, 3)} w{i}@mail{i % 7}.example.com end") for i in range(60)]
