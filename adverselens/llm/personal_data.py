@@ -84,8 +84,8 @@ def _spans(text: str, kind: str, pattern: str) -> Column:
 FEATURES = ["digits", "groups", "first", "longest", "last", "ending", "hint"]
 
 
-def _features(rows: DataFrame) -> DataFrame:
-    """``features`` of ``rows(kind, match, hint)``, which are the same for the strict and the loose way to write a thing.
+def _feature_values(rows: DataFrame) -> DataFrame:
+    """One column for each of the features of ``rows(kind, match, hint)``, which are the same for the strict and the loose way to write a thing.
 
     Numbers count by their groups of digits behind country code and zero,
     addresses by the letters that end their domain.
@@ -96,7 +96,10 @@ def _features(rows: DataFrame) -> DataFrame:
     values = {"digits": F.aggregate("sizes", F.lit(0), lambda a, b: a + b), "groups": F.size("sizes"), "first": F.get("sizes", F.lit(0)),
               "longest": F.array_max("sizes"), "last": F.try_element_at("sizes", F.lit(-1)),
               "ending": F.when(~phone, F.length(F.regexp_extract("match", r"[^.]\.([A-Za-z]{2,})$", 1))), "hint": F.col("hint").cast("int")}
-    rows = rows.select("*", *[F.coalesce(v.cast("double"), F.lit(0.0)).alias(f"f_{name}") for name, v in values.items()])
+    return rows.select("*", *[F.coalesce(v.cast("double"), F.lit(0.0)).alias(f"f_{name}") for name, v in values.items()])
+
+
+def _assembled(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=[f"f_{name}" for name in FEATURES], outputCol="features").transform(rows)
 
 
@@ -104,13 +107,15 @@ def _beside(others: Column, span: Column) -> Column:
     return ~F.exists(others, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
 
 
-def _examples(found: DataFrame, most: int, seed: int) -> DataFrame:
-    """``kind, match, hint, known, weight``: base spans, and proposals and look-alikes that hold none of their kind.
+def _examples(found: DataFrame) -> DataFrame:
+    """``kind, known, features, size, weight`` of all base spans, and of proposals and look-alikes that hold none of their kind.
 
-    Some of the proposals are personal data that only the strict formats
-    miss.  They weigh a quarter of the base spans in all, so that these
-    prevail where both look the same.  Base spans and look-alikes also occur
-    with a hint before them, as it may be rare beside strict formats.
+    Spans with the same features are one row, ``size`` of them, so every span
+    counts and the rows stay few.  Some of the proposals are personal data
+    that only the strict formats miss.  They weigh a quarter of the base
+    spans in all, so that these prevail where both look the same.  Base spans
+    and look-alikes also occur with a hint before them, as it may be rare
+    beside strict formats.
     """
     parts = []
     for name in PROPOSALS:
@@ -118,16 +123,18 @@ def _examples(found: DataFrame, most: int, seed: int) -> DataFrame:
         own = _of_kind("base", kind)
         others = F.filter(_of_kind("proposed", kind), partial(_beside, own))
         for known, spans, share in ((1.0, own, 1.0), (0.0, others, 0.25)):
-            rows = found.select("id", F.explode(spans).alias("c")).orderBy(F.xxhash64(F.lit(seed), "id", "c.start", "c.match")).limit(most // 4)
-            parts.append(rows.select("c.kind", "c.match", F.col("c.before").rlike(_HINTS).alias("hint"), F.lit(known).alias("known"),
-                                     F.lit(share).alias("share")))
+            parts.append(found.select(F.explode(spans).alias("c")).select(
+                "c.kind", "c.match", F.col("c.before").rlike(_HINTS).alias("hint"), F.lit(known).alias("known"), F.lit(share).alias("share")))
         made = found.sparkSession.range(1).select(F.lit(kind).alias("kind"), F.explode(F.array(*map(F.lit, LOOK_ALIKES[name]))).alias("match"))
         parts.append(made.select("*", F.lit(False).alias("hint"), F.lit(0.0).alias("known"), F.lit(0.75).alias("share")))
-    rows = keep(reduce(DataFrame.unionByName, parts), "examples")
-    hinted = F.when(F.col("share") == 0.25, F.array("hint")).otherwise(F.array("hint", F.lit(True)))
-    sizes = rows.groupBy("kind", "share").agg(F.count(F.lit(1)).alias("size"))
-    return (rows.join(F.broadcast(sizes), ["kind", "share"]).withColumn("hint", F.explode(hinted))
-            .select("kind", "match", "hint", "known", (1000 * F.col("share") / F.col("size") / F.size(hinted)).alias("weight")))
+    values = [f"f_{name}" for name in FEATURES]
+    rows = _feature_values(reduce(DataFrame.unionByName, parts)).groupBy("kind", "known", "share", *values).agg(F.count(F.lit(1)).alias("size"))
+    rows = keep(rows, "examples")
+    hinted = F.when(F.col("share") == 0.25, F.array("f_hint")).otherwise(F.array("f_hint", F.lit(1.0)))
+    totals = rows.groupBy("kind", "share").agg(F.sum("size").alias("total"))
+    rows = (rows.join(F.broadcast(totals), ["kind", "share"])
+            .withColumn("weight", 1000 * F.col("share") * F.col("size") / F.col("total") / F.size(hinted)).withColumn("f_hint", F.explode(hinted)))
+    return _assembled(rows).select("kind", "known", "features", "size", "weight")
 
 
 def _find(docs: DataFrame) -> DataFrame:
@@ -145,7 +152,7 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(order, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_training: int = 20_000,
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        least_share: float = 0.05, seed: int = 0) -> DataFrame:
     """``id``, ``base`` and ``added`` spans of personal data in each text.
 
@@ -156,24 +163,22 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     loosely.  A proposal beside all base spans is added when its probability
     reaches that of all but ``least_share`` of the base spans, and is over one half.
 
-    At most ``max_training`` spans, taken in hash order, train the trees.
-    Kinds without a base span get no further ones.  Null and empty texts have
+    All base spans and proposals train the trees and set these limits.  Kinds without a base span get no further ones.  Null and empty texts have
     no spans, and rows that repeat id and text get the same ones.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
     found = keep(_find(texts), "spans")
     none = F.array().cast(found.schema["base"].dataType)
-    examples = keep(_examples(found, max_training, seed), "training")
+    examples = keep(_examples(found), "training")
     if examples.where("known = 1").isEmpty():
         return found.select("id", "base", none.alias("added"))
-    examples = _features(examples)
     trees = GBTClassifier(labelCol="known", featuresCol="features", weightCol="weight", maxIter=10, maxDepth=4, seed=seed).fit(examples)
     likely = vector_to_array("probability")[1]
-    least = dict(trees.transform(examples.where("known = 1")).groupBy("kind").agg(F.percentile_approx(likely, least_share, 10_000)).collect())
+    least = dict(trees.transform(examples.where("known = 1")).groupBy("kind").agg(F.percentile(likely, least_share, F.col("size"))).collect())
     enough = reduce(lambda a, kind: a.when(F.col("kind") == kind, likely >= least[kind]), least, F.when(F.lit(False), False)).otherwise(False)
     beside = F.filter("proposed", partial(_beside, F.col("base")))
     proposed = found.select("id", "version", F.explode(beside).alias("c")).distinct()
-    proposed = _features(proposed.select("*", "c.kind", "c.match", F.col("c.before").rlike(_HINTS).alias("hint")))
+    proposed = _assembled(_feature_values(proposed.select("*", "c.kind", "c.match", F.col("c.before").rlike(_HINTS).alias("hint"))))
     added = trees.transform(proposed).where((likely > 0.5) & enough).groupBy("id", "version").agg(F.collect_list("c").alias("added"))
     added = keep(added.withColumnsRenamed({"id": "_id", "version": "_version"}), "added")
     return (found.join(added, F.col("id").eqNullSafe(F.col("_id")) & (F.col("version").eqNullSafe(F.col("_version"))), "left")

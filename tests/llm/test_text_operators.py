@@ -217,6 +217,14 @@ def test_long_runs_of_digits_and_domains(spark):
     assert {r["id"]: [s["match"] for s in r["base"]] for r in found.collect()} == {1: ["me@ab.example.com"], 2: [rows[1][1]], 3: [], 4: ["1.1.1.1"] * 5000}
 
 
+def test_every_span_of_personal_data_trains(spark):
+    # Invented numbers.
+    docs = spark.range(6000).select("id", F.concat(F.lit("at +1 (212) 555-"), F.lpad(F.col("id").cast("string"), 4, "0")).alias("text"), "id")
+    found = personal_data._find(docs.toDF("id", "text", "version"))
+    sizes = personal_data._examples(found).where("known = 1").select("size").collect()
+    assert [r["size"] for r in sizes] == [6000, 6000]
+
+
 def test_loosely_written_personal_data(spark):
     # Invented addresses and numbers.
     strict = [(i, f"{prose(i, 6)} +1 ({200 + i}) 555-01{i:02} {prose(i, 3)} w{i}@mail{i % 7}.example.com end") for i in range(60)]
