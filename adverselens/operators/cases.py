@@ -99,10 +99,11 @@ def keep_current_versions(child: DataFrame, demo: DataFrame) -> DataFrame:
     """Child rows whose report version survives in the patient table.
 
     Superseded versions and orphans (no patient row) are dropped, and an
-    exact repeated line counts once.  The semi join shuffles on
-    ``primaryid``; the de-duplication on ``primaryid`` plus the line locator
-    then reuses that partitioning instead of shuffling again.
+    exact repeated line counts once.  Rows are dealt by ``primaryid`` before
+    the de-duplication, so a task holds one shuffle partition of them and not
+    all rows of the files it scans; after a join that shuffled on
+    ``primaryid`` they stay where they are.
     """
     kept = child.where(F.col("primaryid").isNotNull()).join(
         demo.select("primaryid"), "primaryid", "left_semi")
-    return kept.dropDuplicates(["primaryid", "archive", "member", "line_no"])
+    return kept.repartition("primaryid").dropDuplicates(["primaryid", "archive", "member", "line_no"])

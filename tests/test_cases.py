@@ -70,3 +70,14 @@ def test_children_keep_current_versions_only(spark):
         [(100, "a", "m", 1), (100, "a", "m", 1), (99, "a", "m", 2), (555, "a", "m", 3)],
         "primaryid bigint, archive string, member string, line_no bigint")
     assert keep_current_versions(child, demo).count() == 1
+
+
+def test_child_rows_are_dealt_before_repeats_are_dropped(spark):
+    child = spark.createDataFrame([(1, "a", "m", 2, "x"), (1, "a", "m", 2, "x"), (1, "a", "m", 3, "x"), (9, "a", "m", 4, "y")],
+                                  "primaryid long, archive string, member string, line_no long, pt string")
+    # So few reports that the join does not shuffle.
+    kept = keep_current_versions(child, spark.range(1, 2).toDF("primaryid"))
+    # Below the shuffle are the scans, which must not gather their rows.
+    scans = kept._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(primaryid", 1)[1]
+    assert "Aggregate" not in scans
+    assert sorted(r["line_no"] for r in kept.collect()) == [2, 3]
