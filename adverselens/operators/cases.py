@@ -14,11 +14,12 @@ partial row per map task instead of a single huge group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import age_to_years, parse_id, parse_number, weight_to_kg
 from ..sources.archives import current_era, tag_period
+from ..sources.tables import LOCATOR
 
 DEMO_VALUE_COLUMNS = ["fda_dt", "rept_cod", "gndr_cod", "age", "age_cod", "wt", "wt_cod",
                       "occp_cod", "reporter_country"]
@@ -99,11 +100,12 @@ def keep_current_versions(child: DataFrame, demo: DataFrame) -> DataFrame:
     """Child rows whose report version survives in the patient table.
 
     Superseded versions and orphans (no patient row) are dropped, and an
-    exact repeated line counts once.  Rows are dealt by ``primaryid`` before
-    the de-duplication, so a task holds one shuffle partition of them and not
-    all rows of the files it scans; after a join that shuffled on
-    ``primaryid`` they stay where they are.
+    exact repeated line counts once.  Both sides are dealt by ``primaryid``
+    and the rows sorted there, so a task holds one shuffle partition: neither
+    all current reports, whose stored size is a small part of what they take in
+    memory, nor all rows of the files it scans.
     """
-    kept = child.where(F.col("primaryid").isNotNull()).join(
-        demo.select("primaryid"), "primaryid", "left_semi")
-    return kept.repartition("primaryid").dropDuplicates(["primaryid", "archive", "member", "line_no"])
+    current = demo.select("primaryid").hint("shuffle_hash")
+    kept = child.where(F.col("primaryid").isNotNull()).join(current, "primaryid", "left_semi")
+    copies = Window.partitionBy("primaryid", *LOCATOR).orderBy("line_no")
+    return kept.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")

@@ -81,3 +81,11 @@ def test_child_rows_are_dealt_before_repeats_are_dropped(spark):
     scans = kept._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(primaryid", 1)[1]
     assert "Aggregate" not in scans
     assert sorted(r["line_no"] for r in kept.collect()) == [2, 3]
+
+
+def test_no_task_holds_all_current_reports(spark):
+    child = spark.createDataFrame([(1, "a", "m", 2, "x"), (9, "a", "m", 4, "y")],
+                                  "primaryid long, archive string, member string, line_no long, pt string")
+    kept = keep_current_versions(child, spark.range(1, 2).toDF("primaryid"))
+    assert [r["line_no"] for r in kept.collect()] == [2]
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
