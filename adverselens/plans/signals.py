@@ -116,7 +116,8 @@ def lookup_signals(signals: DataFrame, drug: str | None = None, event: str | Non
 def signals_by_year(spark: SparkSession, data_dir: str, min_reports: int = 3) -> DataFrame:
     """Contingency and PRR within each report year (the year of the patient row)."""
     demo, drugs, events = report_sides(spark, data_dir)
-    years = demo.select("primaryid", "year")
+    # All current reports, too many for every task to hold.
+    years = demo.select("primaryid", "year").hint("shuffle_hash")
     drugs = stage(drugs.join(years, "primaryid"), "report_drugs")
     events = stage(events.join(years, "primaryid"), "report_events")
     cells = S.contingency_cells(drugs, events, group=["year"])
